@@ -74,29 +74,50 @@ def distinct_segments(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("cid").agg(F.first("segment").alias("segment"))
 
 
+def _mode_list(modes) -> list[Mode]:
+    if isinstance(modes, (str, Mode)) or modes is None:
+        modes = [modes]
+    out: list[Mode] = []
+    for m in modes:
+        m = Mode.parse(m)
+        if m not in out:
+            out.append(m)
+    return out
+
+
+def _cost_mode(mode: Mode) -> str:
+    """EXTENDED chooses its path exactly as SEARCH does."""
+    return "normal" if mode is Mode.NORMAL else "search"
+
+
 def solve_segments(segs: DataFrame, lexicon: "Lexicon | CompiledLexicon",
-                   mode: "str | Mode" = Mode.NORMAL) -> DataFrame:
-    """cid, segment, n, path_cost, tokens (array of chosen candidates) for
-    distinct segments. ``tokens`` holds the candidate structs of the path
-    (``start``, ``len``, ids, costs, attributes, ``unknown``) before they are
-    turned into surface forms."""
+                   modes=Mode.NORMAL) -> DataFrame:
+    """Solve distinct segments (cid, segment) in one or more modes.
+
+    The lattice is built once; the path search runs once per cost scheme
+    (NORMAL costs, or SEARCH costs with the long-candidate penalty). Returns
+    cid, segment, chars, n and, per scheme ``normal``/``search`` needed,
+    ``path_cost_<scheme>`` and ``path_<scheme>``, the chosen candidate structs
+    (``start``, ``len``, ids, costs, attributes, ``unknown``) in order.
+    """
     lex = _compiled(lexicon)
-    mode = Mode.parse(mode)
+    schemes = sorted({_cost_mode(m) for m in _mode_list(modes)})
     lattice = build_lattice(segs, lex).withColumn("cands", F.concat("known", "unknown"))
 
     def field(name: str) -> Column:
         return F.transform("cands", lambda c: c[name])
-    if mode is Mode.NORMAL:
-        cost = field("cost")
-    else:
-        cost = F.transform("cands", lambda c: c["cost"] + c["penalty"])
+    costs = {"normal": field("cost"),
+             "search": F.transform("cands", lambda c: c["cost"] + c["penalty"])}
     solved = lattice.select(
         "cid", "segment", "chars", "n", "cands",
-        best_path_column(lex.matrix, F.col("n"), field("start"), field("len"), field("left_id"),
-                         field("right_id"), cost, field("entry_id")).alias("path"))
-    return solved.select(
-        "cid", "segment", "chars", "n", F.col("path.path_cost").alias("path_cost"),
-        F.transform("path.picks", lambda j: F.col("cands")[j]).alias("path"))
+        *[best_path_column(lex.matrix, F.col("n"), field("start"), field("len"),
+                           field("left_id"), field("right_id"), costs[s],
+                           field("entry_id")).alias(f"solution_{s}") for s in schemes])
+    picked = []
+    for s in schemes:
+        picked.append(F.col(f"solution_{s}.path_cost").alias(f"path_cost_{s}"))
+        picked.append(F.transform(f"solution_{s}.picks", lambda j: F.col("cands")[j]).alias(f"path_{s}"))
+    return solved.select("cid", "segment", "chars", "n", *picked)
 
 
 def path_tokens(path: Column, chars: Column, mode: "str | Mode") -> Column:
@@ -120,26 +141,42 @@ def path_tokens(path: Column, chars: Column, mode: "str | Mode") -> Column:
     return F.flatten(F.transform(path, pieces))
 
 
+def tokens_column(mode: "str | Mode") -> str:
+    return f"tokens_{Mode.parse(mode).value.lower()}"
+
+
 def segment_tokens(segs: DataFrame, lexicon: "Lexicon | CompiledLexicon",
-                   mode: "str | Mode" = Mode.NORMAL) -> DataFrame:
-    """cid, path_cost, token_count, tokens: the tokens of each distinct segment."""
-    solved = solve_segments(segs, lexicon, mode)
+                   modes=Mode.NORMAL) -> DataFrame:
+    """cid and, per mode, ``tokens_<mode>`` plus ``path_cost_<scheme>`` and
+    ``token_count_<scheme>`` (candidates on the chosen path) per distinct segment."""
+    modes = _mode_list(modes)
+    solved = solve_segments(segs, lexicon, modes)
+    schemes = sorted({_cost_mode(m) for m in modes})
     return solved.select(
-        "cid", "path_cost", F.size("path").cast("bigint").alias("token_count"),
-        path_tokens(F.col("path"), F.col("chars"), mode).alias("tokens"))
+        "cid",
+        *[F.col(f"path_cost_{s}") for s in schemes],
+        *[F.size(f"path_{s}").cast("bigint").alias(f"token_count_{s}") for s in schemes],
+        *[path_tokens(F.col(f"path_{_cost_mode(m)}"), F.col("chars"), m).alias(tokens_column(m))
+          for m in modes])
 
 
 def tokens_per_text(texts: DataFrame, lexicon: "Lexicon | CompiledLexicon",
-                    mode: "str | Mode" = Mode.NORMAL, text_col: str = "text") -> DataFrame:
-    """th, tokens for distinct texts (``th`` = ``text_key(text)``). A text with
-    no segments (the empty string) has no row."""
+                    modes=Mode.NORMAL, text_col: str = "text") -> DataFrame:
+    """th and ``tokens_<mode>`` per requested mode, for distinct texts
+    (``th`` = ``text_key(text)``). A text with no segments (the empty string)
+    has no row."""
+    modes = _mode_list(modes)
+    names = [tokens_column(m) for m in modes]
     occurrences = segment_occurrences(texts, text_col)
-    solved = segment_tokens(distinct_segments(occurrences), lexicon, mode)
+    solved = segment_tokens(distinct_segments(occurrences), lexicon, modes)
     placed = occurrences.select("th", "segment_index", "cid").join(
-        solved.select("cid", "tokens"), "cid")
+        solved.select("cid", *names), "cid")
     gathered = placed.groupBy("th").agg(
-        F.array_sort(F.collect_list(F.struct("segment_index", "tokens"))).alias("parts"))
-    return gathered.select("th", F.flatten(F.transform("parts", lambda p: p["tokens"])).alias("tokens"))
+        F.array_sort(F.collect_list(F.struct("segment_index", *names))).alias("parts"))
+    def part(name: str):
+        return lambda p: p[name]
+    return gathered.select(
+        "th", *[F.flatten(F.transform("parts", part(name))).alias(name) for name in names])
 
 
 def tokenize(df: DataFrame, text_col: str, lexicon: "Lexicon | CompiledLexicon",
@@ -153,6 +190,18 @@ def tokenize(df: DataFrame, text_col: str, lexicon: "Lexicon | CompiledLexicon",
     NULL text are dropped.
     """
     mode = Mode.parse(mode)
+    return tokenize_modes(df, text_col, lexicon, {output_col: mode}, keep)
+
+
+def tokenize_modes(df: DataFrame, text_col: str, lexicon: "Lexicon | CompiledLexicon",
+                   outputs: "dict[str, str | Mode]", keep: "list[str] | None" = None,
+                   per_text: "DataFrame | None" = None) -> DataFrame:
+    """As ``tokenize``, with one output column per entry of ``outputs``
+    (column name -> mode), all solved from one lattice per segment.
+
+    ``per_text`` may supply the result of ``tokens_per_text`` for these texts
+    and modes, computed earlier."""
+    modes = _mode_list(list(outputs.values()))
     keep = list(df.columns) if keep is None else list(keep)
     text = F.col(text_col).cast("string")
     rows = (df.where(F.col(text_col).isNotNull())
@@ -160,11 +209,14 @@ def tokenize(df: DataFrame, text_col: str, lexicon: "Lexicon | CompiledLexicon",
             .withColumn("__th", text_key(F.col("__text"))))
     texts = (rows.select(F.col("__th").alias("th"), F.col("__text").alias("text"))
              .groupBy("th").agg(F.first("text").alias("text")))
-    per_text = tokens_per_text(texts, lexicon, mode).withColumnRenamed("th", "__th")
+    if per_text is None:
+        per_text = tokens_per_text(texts, lexicon, modes)
+    per_text = per_text.withColumnRenamed("th", "__th")
     joined = rows.join(per_text, "__th", "left")
+    empty = F.array().cast(TOKENS_TYPE)
     return joined.select(
         *[F.col(c) for c in keep],
-        F.coalesce("tokens", F.array().cast(TOKENS_TYPE)).alias(output_col))
+        *[F.coalesce(tokens_column(m), empty).alias(name) for name, m in outputs.items()])
 
 
 def explode_tokens(df: DataFrame, token_col: str, keep: list[str]) -> DataFrame:

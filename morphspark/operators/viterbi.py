@@ -21,12 +21,20 @@ sequential minimum over a lattice that Spark builds and hands over as arrays.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The search runs in Python workers; shipping this module with the function
+# (rather than importing it there) means executors need nothing installed
+# beyond numpy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UNREACHABLE = np.int64(1) << 40
 
 PATH_TYPE = T.StructType([
