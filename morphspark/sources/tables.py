@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created itself (staging output)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -123,8 +129,8 @@ def write_table(spark: SparkSession, df: DataFrame, destination: Table, staging_
         raise ValueError(f"unknown write disposition {write!r}")
     check_dispositions(spark, destination, df.schema, create, write)
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
     try:
+        df.write.mode("errorifexists").parquet(staging)
         staged = spark.read.parquet(staging)
         present = check_dispositions(spark, destination, df.schema, create, write)
         mode = "append" if (present and write == "WRITE_APPEND") else "overwrite"
