@@ -188,3 +188,20 @@ def lexicon_duplicates(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.min("entry_id").alias("first_entry_id"), F.count(F.lit(1)).alias("entries"))
             .where(F.col("entries") >= 2)
             .select("first_entry_id", "entries", "surface"))
+
+
+# ---- reference SQL -------------------------------------------------------------------
+
+def reference_sql(name: str) -> str:
+    """Reference SQL (DuckDB dialect, tables as views under their names) that
+    states what a query returns, for the queries plain SQL can express."""
+    import importlib.resources
+    return importlib.resources.files("morphspark.plans").joinpath(f"{name}.sql").read_text("utf-8")
+
+
+REFERENCE_SQL = {
+    "split_segments": "post_segments",
+    "match_lexicon": "dictionary_matches",
+    "char_class_profile": "code_point_profile",
+    "lexicon_duplicates": "repeated_dictionary_entries",
+}
