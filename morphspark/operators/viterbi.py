@@ -24,7 +24,6 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -101,34 +100,35 @@ def best_paths(lengths: np.ndarray, offsets: np.ndarray, start: np.ndarray, leng
     head_lo = np.searchsorted(key, head_key, "left")
     head_hi = np.searchsorted(key, head_key, "right")
     costs: list = []
-    picks: list = []
+    flat: list = []
+    pick_offsets = np.zeros(batch + 1, dtype=np.int32)
     for r in range(batch):
         a, b = int(head_lo[r]), int(head_hi[r])
-        if a == b:
-            costs.append(None)
-            picks.append(np.empty(0, dtype=np.int32))
-            continue
-        value = matrix[start_context, s_left[a:b]] + best[a:b]
-        j = int(np.argmin(value))
-        if value[j] >= UNREACHABLE:
-            costs.append(None)
-            picks.append(np.empty(0, dtype=np.int32))
-            continue
-        costs.append(int(value[j]))
-        path = []
-        k = a + j
-        base = offsets[r]
-        while k >= 0:
-            path.append(order[k] - base)
-            k = nxt[k]
-        picks.append(np.asarray(path, dtype=np.int32))
-    return costs, picks
-
-
-def _flat(series: pd.Series, dtype) -> np.ndarray:
-    if len(series) == 0:
-        return np.empty(0, dtype=dtype)
-    return np.concatenate([np.asarray(a, dtype=dtype) for a in series.to_numpy()])
+        if a < b:
+            value = matrix[start_context, s_left[a:b]] + best[a:b]
+            j = int(np.argmin(value))
+            if value[j] < UNREACHABLE:
+                costs.append(int(value[j]))
+                k = a + j
+                base = offsets[r]
+                while k >= 0:
+                    flat.append(order[k] - base)
+                    k = nxt[k]
+                pick_offsets[r + 1] = len(flat)
+                continue
+        costs.append(None)
+        pick_offsets[r + 1] = len(flat)
+    return costs, np.asarray(flat, dtype=np.int32), pick_offsets
+
+
+def _list_parts(arr) -> tuple[np.ndarray, np.ndarray]:
+    """(values, offsets from 0) of an Arrow list array, without copying rows."""
+    import pyarrow as pa
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    offsets = arr.offsets.to_numpy()
+    values = arr.flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.int64, copy=False), (offsets - offsets[0]).astype(np.int64)
 
 
 def best_path_column(matrix_broadcast, n: Column, start: Column, length: Column, left: Column,
@@ -136,20 +136,21 @@ def best_path_column(matrix_broadcast, n: Column, start: Column, length: Column,
     """struct<path_cost bigint, picks array<int>> for each row's lattice.
 
     The arguments are the segment length and parallel arrays describing its
-    candidates; ``picks`` index into those arrays.
+    candidates; ``picks`` index into those arrays. Arrow batches are read
+    and written without converting rows to Python objects.
     """
 
-    @F.pandas_udf(PATH_TYPE)
-    def solve(n_s: pd.Series, start_s: pd.Series, length_s: pd.Series, left_s: pd.Series,
-              right_s: pd.Series, cost_s: pd.Series, entry_s: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(PATH_TYPE)
+    def solve(n_a, start_a, length_a, left_a, right_a, cost_a, entry_a):
+        import pyarrow as pa
         matrix = matrix_broadcast.value
-        sizes = np.fromiter((len(a) for a in start_s.to_numpy()), dtype=np.int64,
-                            count=len(start_s))
-        offsets = np.concatenate(([0], np.cumsum(sizes)))
-        costs, picks = best_paths(
-            n_s.to_numpy(dtype=np.int64), offsets, _flat(start_s, np.int64),
-            _flat(length_s, np.int64), _flat(left_s, np.int64), _flat(right_s, np.int64),
-            _flat(cost_s, np.int64), _flat(entry_s, np.int64), matrix)
-        return pd.DataFrame({"path_cost": pd.array(costs, dtype="Int64"), "picks": picks})
+        starts, offsets = _list_parts(start_a)
+        lengths = np.asarray(n_a.to_numpy(zero_copy_only=False), dtype=np.int64)
+        costs, flat, pick_offsets = best_paths(
+            lengths, offsets, starts, _list_parts(length_a)[0], _list_parts(left_a)[0],
+            _list_parts(right_a)[0], _list_parts(cost_a)[0], _list_parts(entry_a)[0], matrix)
+        picks = pa.ListArray.from_arrays(pa.array(pick_offsets, pa.int32()), pa.array(flat, pa.int32()))
+        return pa.StructArray.from_arrays([pa.array(costs, pa.int64()), picks],
+                                          names=["path_cost", "picks"])
 
     return solve(n, start, length, left, right, cost, entry)
