@@ -42,9 +42,16 @@ PATH_TYPE = T.StructType([
 ])
 
 
+# Segments longer than this are solved one at a time with plain loops: the
+# batched search takes one step per offset, and on a single long segment each
+# step would be a few numpy calls on a handful of candidates.
+LONG_SEGMENT = 2_000
+
+
 def best_paths(lengths: np.ndarray, offsets: np.ndarray, start: np.ndarray, length: np.ndarray,
                left: np.ndarray, right: np.ndarray, cost: np.ndarray, entry: np.ndarray,
-               matrix: np.ndarray, start_context: int = 0, end_context: int = 0):
+               matrix: np.ndarray, start_context: int = 0, end_context: int = 0,
+               long_segment: int = LONG_SEGMENT):
     """Solve every segment of a batch.
 
     ``lengths[r]`` is segment r's length; its candidates are the flat arrays'
@@ -52,6 +59,10 @@ def best_paths(lengths: np.ndarray, offsets: np.ndarray, start: np.ndarray, leng
     segment the cost (None if no path exists) and the chosen candidates as
     indices into that segment's slice, in path order.
     """
+    long_rows = np.flatnonzero(lengths > long_segment)
+    if long_rows.size:
+        return _with_long_rows(lengths, offsets, start, length, left, right, cost, entry, matrix,
+                               start_context, end_context, long_segment, long_rows)
     batch = len(lengths)
     m = len(start)
     row = np.repeat(np.arange(batch, dtype=np.int64), np.diff(offsets))
@@ -121,6 +132,79 @@ def best_paths(lengths: np.ndarray, offsets: np.ndarray, start: np.ndarray, leng
     return costs, np.asarray(flat, dtype=np.int32), pick_offsets
 
 
+def _with_long_rows(lengths, offsets, start, length, left, right, cost, entry, matrix,
+                    start_context, end_context, long_segment, long_rows):
+    """Solve short rows together and long rows one by one, keeping row order."""
+    batch = len(lengths)
+    is_long = np.zeros(batch, dtype=bool)
+    is_long[long_rows] = True
+    short_rows = np.flatnonzero(~is_long)
+    results: dict = {}
+    if short_rows.size:
+        sizes = np.diff(offsets)[short_rows]
+        take = np.concatenate([np.arange(offsets[r], offsets[r + 1]) for r in short_rows]) \
+            if sizes.sum() else np.empty(0, dtype=np.int64)
+        sub_offsets = np.concatenate(([0], np.cumsum(sizes)))
+        costs, flat, pick_offsets = best_paths(
+            lengths[short_rows], sub_offsets, start[take], length[take], left[take], right[take],
+            cost[take], entry[take], matrix, start_context, end_context, long_segment)
+        for k, r in enumerate(short_rows):
+            results[r] = (costs[k], flat[pick_offsets[k]:pick_offsets[k + 1]])
+    rows_of_matrix = matrix.tolist()
+    for r in long_rows:
+        a, b = offsets[r], offsets[r + 1]
+        results[r] = _best_path_one(int(lengths[r]), start[a:b].tolist(), length[a:b].tolist(),
+                                    left[a:b].tolist(), right[a:b].tolist(), cost[a:b].tolist(),
+                                    entry[a:b].tolist(), rows_of_matrix, start_context, end_context)
+    costs, pieces = [], []
+    pick_offsets = np.zeros(batch + 1, dtype=np.int32)
+    for r in range(batch):
+        c, p = results[r]
+        costs.append(c)
+        pieces.append(np.asarray(p, dtype=np.int32))
+        pick_offsets[r + 1] = pick_offsets[r] + len(p)
+    flat = np.concatenate(pieces) if pieces else np.empty(0, dtype=np.int32)
+    return costs, flat, pick_offsets
+
+
+def _best_path_one(n, st, ln, lf, rt, cs, en, matrix_rows, start_context, end_context):
+    """One segment, with Python lists: (cost or None, picks in path order)."""
+    unreachable = int(UNREACHABLE)
+    by_start: dict = {}
+    for c in sorted(range(len(st)), key=lambda c: (st[c], -ln[c], en[c])):
+        by_start.setdefault(st[c], []).append(c)
+    best = [unreachable] * len(st)
+    nxt = [-1] * len(st)
+    for s in sorted(by_start, reverse=True):
+        for c in by_start[s]:
+            end = st[c] + ln[c]
+            row = matrix_rows[rt[c]]
+            if end == n:
+                best[c] = cs[c] + row[end_context]
+                continue
+            value, choice = unreachable, -1
+            for d in by_start.get(end, ()):
+                v = row[lf[d]] + best[d]
+                if v < value:
+                    value, choice = v, d
+            if choice >= 0:
+                best[c] = cs[c] + value
+                nxt[c] = choice
+    value, choice = unreachable, -1
+    row = matrix_rows[start_context]
+    for d in by_start.get(0, ()):
+        v = row[lf[d]] + best[d]
+        if v < value:
+            value, choice = v, d
+    if choice < 0:
+        return None, []
+    path = []
+    while choice >= 0:
+        path.append(choice)
+        choice = nxt[choice]
+    return value, path
+
+
 def _list_parts(arr) -> tuple[np.ndarray, np.ndarray]:
     """(values, offsets from 0) of an Arrow list array, without copying rows."""
     import pyarrow as pa

@@ -15,9 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Tokenization spends far more time per byte than a scan does, so small
     # shuffle partitions still carry plenty of work: let adaptive execution
-    # coalesce only down to 256 KiB (default 1 MiB) and aim for 16 MiB.
+    # coalesce only down to 256 KiB (default 1 MiB) and aim for 4 MiB.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
