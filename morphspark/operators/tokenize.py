@@ -103,16 +103,10 @@ def solve_segments(segs: DataFrame, lexicon: "Lexicon | CompiledLexicon",
     lex = _compiled(lexicon)
     schemes = sorted({_cost_mode(m) for m in _mode_list(modes)})
     lattice = build_lattice(segs, lex).withColumn("cands", F.concat("known", "unknown"))
-
-    def field(name: str) -> Column:
-        return F.transform("cands", lambda c: c[name])
-    costs = {"normal": field("cost"),
-             "search": F.transform("cands", lambda c: c["cost"] + c["penalty"])}
     solved = lattice.select(
         "cid", "segment", "chars", "n", "cands",
-        *[best_path_column(lex.matrix, F.col("n"), field("start"), field("len"),
-                           field("left_id"), field("right_id"), costs[s],
-                           field("entry_id")).alias(f"solution_{s}") for s in schemes])
+        *[best_path_column(lex.matrix, F.col("n"), F.col("cands"), s == "search")
+          .alias(f"solution_{s}") for s in schemes])
     picked = []
     for s in schemes:
         picked.append(F.col(f"solution_{s}.path_cost").alias(f"path_cost_{s}"))

@@ -205,36 +205,33 @@ def _best_path_one(n, st, ln, lf, rt, cs, en, matrix_rows, start_context, end_co
     return value, path
 
 
-def _list_parts(arr) -> tuple[np.ndarray, np.ndarray]:
-    """(values, offsets from 0) of an Arrow list array, without copying rows."""
-    import pyarrow as pa
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
-    offsets = arr.offsets.to_numpy()
-    values = arr.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(np.int64, copy=False), (offsets - offsets[0]).astype(np.int64)
-
-
-def best_path_column(matrix_broadcast, n: Column, start: Column, length: Column, left: Column,
-                     right: Column, cost: Column, entry: Column) -> Column:
+def best_path_column(matrix_broadcast, n: Column, candidates: Column, search: bool) -> Column:
     """struct<path_cost bigint, picks array<int>> for each row's lattice.
 
-    The arguments are the segment length and parallel arrays describing its
-    candidates; ``picks`` index into those arrays. Arrow batches are read
-    and written without converting rows to Python objects.
+    ``candidates`` is the array of candidate structs (fields start, len,
+    entry_id, left_id, right_id, cost, penalty); ``picks`` index into it. In
+    SEARCH costs each candidate's penalty is added to its cost. The struct
+    fields are read from the Arrow batch without converting rows.
     """
 
     @F.arrow_udf(PATH_TYPE)
-    def solve(n_a, start_a, length_a, left_a, right_a, cost_a, entry_a):
+    def solve(n_a, cands_a):
         import pyarrow as pa
-        matrix = matrix_broadcast.value
-        starts, offsets = _list_parts(start_a)
+        if isinstance(cands_a, pa.ChunkedArray):
+            cands_a = cands_a.combine_chunks()
+        raw = cands_a.offsets.to_numpy()
+        offsets = (raw - raw[0]).astype(np.int64)
+        fields = cands_a.flatten()
+
+        def col(name):
+            return fields.field(name).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+        cost = col("cost") + col("penalty") if search else col("cost")
         lengths = np.asarray(n_a.to_numpy(zero_copy_only=False), dtype=np.int64)
         costs, flat, pick_offsets = best_paths(
-            lengths, offsets, starts, _list_parts(length_a)[0], _list_parts(left_a)[0],
-            _list_parts(right_a)[0], _list_parts(cost_a)[0], _list_parts(entry_a)[0], matrix)
+            lengths, offsets, col("start"), col("len"), col("left_id"), col("right_id"), cost,
+            col("entry_id"), matrix_broadcast.value)
         picks = pa.ListArray.from_arrays(pa.array(pick_offsets, pa.int32()), pa.array(flat, pa.int32()))
         return pa.StructArray.from_arrays([pa.array(costs, pa.int64()), picks],
                                           names=["path_cost", "picks"])
 
-    return solve(n, start, length, left, right, cost, entry)
+    return solve(n, candidates)
