@@ -201,8 +201,15 @@ def tokenize_modes(df: DataFrame, text_col: str, lexicon: "Lexicon | CompiledLex
     rows = (df.where(F.col(text_col).isNotNull())
             .select(*[F.col(c) for c in keep], text.alias("__text"))
             .withColumn("__th", text_key(F.col("__text"))))
-    texts = (rows.select(F.col("__th").alias("th"), F.col("__text").alias("text"))
-             .groupBy("th").agg(F.first("text").alias("text")))
+    # Grouping by key and text (no aggregate function) keeps this a hash
+    # aggregation with map-side combine; nothing downstream needs it
+    # partitioned by the key alone.
+    # The explicit NULL filter on the key matches the one the optimizer infers
+    # for the final join, so both uses of the texts plan alike and share one
+    # shuffle.
+    texts = (rows.where(F.col("__th").isNotNull())
+             .select(F.col("__th").alias("th"), F.col("__text").alias("text"))
+             .distinct())
     if per_text is None:
         per_text = tokens_per_text(texts, lexicon, modes)
     per_text = per_text.withColumnRenamed("th", "__th")
