@@ -109,7 +109,13 @@ def author_top_terms(tokens: DataFrame, top: int = 10) -> DataFrame:
 def noun_lemmas_by_hour(tokens: DataFrame, time_col: str = "posted_at") -> DataFrame:
     """hour, lemma rows of noun tokens (before counting)."""
     return (with_lemma(tokens.where(is_noun(F.col("part_of_speech"))))
-            .select(F.date_trunc("hour", F.col(time_col)).alias("hour"), "lemma"))
+            .select(utc_hour(F.col(time_col)).alias("hour"), "lemma"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour an instant falls in, whatever the session time zone."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
 def hourly_term_counts(tokens: DataFrame, time_col: str = "posted_at") -> DataFrame:
