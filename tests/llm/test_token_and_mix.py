@@ -125,9 +125,10 @@ def test_url_parts_and_rules(spark):
 
 def test_url_models_agree_with_held_out_labels(spark):
     made_up = spark.range(1500).selectExpr(
-        "id as page_id", "concat('https://', if(id % 2 = 0, 'quiet-garden', 'zxqj7'), id, "
-        "if(id % 3 = 0, if(id % 2 = 0, '.example.net/en/', '.a.net/'), '.example.de/en/')) as url")
-    rows = url_filter.filter_urls(made_up).where("rule is null").collect()
+        "id as page_id", "concat('https://', if(id % 2 = 0, 'quiet-garden', 'zxqj7'), id, '.de/', "
+        "if(id % 3 > 0, 'u', if(id % 2 = 0, 'g', 'b')), '/') as url")
+    rules = [("allow", "de/g/"), ("block", "de/b/")]
+    rows = url_filter.filter_urls(made_up, rules=rules).where("rule is null").collect()
     right = sum((r.verdict == "allow") == (r.page_id % 2 == 0) for r in rows)
     assert right / len(rows) > 0.9
 
