@@ -13,10 +13,15 @@ BATCH_BYTES = 16 << 20
 BUCKETS = 1024
 
 
+def bound_batches(spark: SparkSession) -> SparkSession:
+    """Limit what one Arrow batch holds by bytes, not by rows alone."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return spark
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return bound_batches(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def materialise(frame: DataFrame, label: str) -> DataFrame:
@@ -25,7 +30,7 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     The copy ends the lineage, so a lost executor costs one read and not the
     steps before. It stays in the folder, as results may still be reading it.
     """
-    spark = frame.sparkSession
+    spark = bound_batches(frame.sparkSession)
     path = new_work_dir(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
