@@ -9,8 +9,8 @@ rank until none is left in the vocabulary. Decoding gathers token bytes.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -29,7 +29,7 @@ _SPLIT = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}")
                        .replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 _MASK = (1 << 64) - 1
 #: Pre-tokens remembered per generation of a worker's memory.
-_REMEMBERED = 250_000
+_REMEMBERED = 400_000
 
 
 class PerfectHash:
@@ -91,34 +91,42 @@ class Vocabulary:
 
     def join_bytes(self, piece: bytes) -> tuple:
         """Token ids of a pre-token that is no token itself."""
-        ranks, size = self.ranks, len(piece)
-        after = list(range(1, size + 2))
-        before = list(range(-1, size))
+        find, size = self.ranks.get, len(piece)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        # A pair is its rank and start in one number; only its latest one counts.
+        latest = [-1] * size
         heap = []
         for i in range(size - 1):
-            rank = ranks.get(piece[i:i + 2])
+            rank = find(piece[i:i + 2])
             if rank is not None:
-                heap.append((rank, i, i + 1, i + 2))
-        heapq.heapify(heap)
+                latest[i] = pair = rank << 32 | i
+                heap.append(pair)
+        heapify(heap)
         while heap:
-            _, left, middle, end = heapq.heappop(heap)
-            if after[left] != middle or after[middle] != end:
+            pair = heappop(heap)
+            left = pair & 0xFFFFFFFF
+            if latest[left] != pair:
                 continue
-            after[left], after[middle] = end, -1
+            middle = after[left]
+            after[left] = end = after[middle]
+            latest[left] = latest[middle] = -1
             if end < size:
                 before[end] = left
-                beyond = after[end]
-                rank = ranks.get(piece[left:beyond])
+                rank = find(piece[left:after[end]])
                 if rank is not None:
-                    heapq.heappush(heap, (rank, left, end, beyond))
+                    latest[left] = pair = rank << 32 | left
+                    heappush(heap, pair)
             if left:
                 start = before[left]
-                rank = ranks.get(piece[start:end])
-                if rank is not None:
-                    heapq.heappush(heap, (rank, start, left, end))
+                rank = find(piece[start:end])
+                if rank is None:
+                    latest[start] = -1
+                else:
+                    latest[start] = pair = rank << 32 | start
+                    heappush(heap, pair)
         out, i = [], 0
         while i < size:
-            out.append(ranks[piece[i:after[i]]])
+            out.append(find(piece[i:after[i]]))
             i = after[i]
         return tuple(out)
 
