@@ -8,8 +8,6 @@ whatever the partition, process or machine.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -17,22 +15,26 @@ _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@functools.lru_cache(maxsize=4)
+#: Bytes of one text that are fingerprinted at a time where only some places count.
+_SLICE = 1 << 20
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(size: int, base: int) -> np.ndarray:
-    """base**0 .. base**(size - 1) modulo 2**64."""
-    out = np.ones(size, dtype=np.uint64)
-    done = 1
-    while done < size:
-        step = np.uint64(pow(base, done, 1 << 64))
-        take = min(done, size - done)
-        out[done:done + take] = out[:take] * step
-        done += take
-    return out
+    """base**0 .. base**(size - 1) modulo 2**64, remembered for the longest text so far."""
+    known = _known_powers.get(base)
+    if known is None or len(known) < size:
+        known = np.ones(1 << max(16, int(size).bit_length()), dtype=np.uint64)
+        done = 1
+        while done < len(known):
+            known[done:2 * done] = known[:done] * np.uint64(pow(base, done, 1 << 64))
+            done *= 2
+        _known_powers[base] = known
+    return known
 
 
 def _tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(16, int(length + 1).bit_length())
-    return _powers(size, _BASE), _powers(size, pow(_BASE, -1, 1 << 64))
+    return _powers(length + 1, _BASE), _powers(length + 1, pow(_BASE, -1, 1 << 64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -60,6 +62,16 @@ def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:-length]) * inverse[:len(data) - length + 1])
 
 
+def gram_hashes_at(data: np.ndarray, length: int, places: np.ndarray) -> np.ndarray:
+    """Fingerprints of the substrings that start at ``places``, with little memory."""
+    out = np.zeros(len(places), dtype=np.uint64)
+    for start in range(0, len(data), _SLICE):
+        here = np.flatnonzero((places >= start) & (places < start + _SLICE))
+        if len(here):
+            out[here] = gram_hashes(data[start:start + _SLICE + length - 1], length)[places[here] - start]
+    return out
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Fingerprint of each substring ``data[start:end]``."""
     sums, inverse = _prefix(data)

@@ -21,15 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from morphspark.llm.fingerprints import gram_hashes, mix, span_hashes
+from morphspark.llm.fingerprints import gram_hashes, gram_hashes_at, mix, span_hashes
 from morphspark.llm.frames import materialise, table
 
 #: Bytes of the shortest passage that counts as a repeat.
 LENGTH = 400
 _GRAM = 32
 _BLOCK = 16
-#: Regions that one task compares; an anchor with more is compared by pairs of parts.
-PART_REGIONS = 16_000
+#: Regions that a task compares at a time; an anchor with more is compared by pairs of parts.
+PART_REGIONS = 5_000
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -149,21 +149,18 @@ def repeated_windows(texts: list[bytes], anchors: np.ndarray, length: int) -> tu
     place = np.arange(len(owner)) - np.repeat(np.cumsum(blocks + 1) - blocks - 1, blocks + 1)
     start = base[owner] + lead[owner] + place * _BLOCK
     real = place < blocks[owner]
-    values = gram_hashes(data, _BLOCK)
     # A text ends in a symbol of its own, smaller than all blocks.
     symbols = owner.copy()
-    symbols[real] = len(texts) + np.unique(values[start[real]], return_inverse=True)[1]
+    symbols[real] = len(texts) + np.unique(
+        gram_hashes_at(data, _BLOCK, start[real]), return_inverse=True)[1]
     order = sort_suffixes(symbols)
     shared = np.flatnonzero(shared_prefixes(symbols, order, (length - _BLOCK + 1) // _BLOCK))
     found = np.unique(order[np.concatenate([shared, shared - 1])])
     # Windows whose first whole block is a candidate's.
-    window = (start[found][:, None] - np.arange(_BLOCK)).ravel()
-    of = np.repeat(owner[found], _BLOCK)
-    fits = (window >= base[of]) & (window + length <= base[of] + sizes[of])
-    window, of = window[fits], of[fits]
-    if not len(window):
-        return of, window
-    _, which, times = np.unique(gram_hashes(data, length)[window], return_inverse=True, return_counts=True)
+    low, high = base[owner[found]], (base + sizes)[owner[found]] - length
+    window = np.concatenate([place[(place >= low) & (place <= high)]
+                             for place in (start[found] - k for k in range(_BLOCK))])
+    _, which, times = np.unique(gram_hashes_at(data, length, window), return_inverse=True, return_counts=True)
     again = times[which] > 1
     place = np.sort(window[again])
     of = np.searchsorted(base, place, side="right") - 1
