@@ -37,7 +37,7 @@ ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 _TRIM_PATTERN = "^[ \\t\\n\\r\\x0B\\f]+|[ \\t\\n\\r\\x0B\\f]+$"
 
 # An output column name: letters, digits and underscores, not starting with a digit.
-OUTPUT_NAME_PATTERN = "^[A-Za-z_][A-Za-z0-9_]*$"
+OUTPUT_NAME_PATTERN = "[A-Za-z_][A-Za-z0-9_]*"
 
 
 class DeclarationError(ValueError):

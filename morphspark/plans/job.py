@@ -75,7 +75,7 @@ def check_options(job: TokenizeJob) -> CheckedOptions:
     if write not in WRITE_DISPOSITIONS:
         raise JobOptionError(f"unknown write disposition {job.write!r}")
     output = job.output_column if job.output_column is not None else "token"
-    if not re.match(OUTPUT_NAME_PATTERN, output):
+    if not re.fullmatch(OUTPUT_NAME_PATTERN, output):
         raise JobOptionError(f"output column name {output!r} is not a plain identifier")
     if output.lower() in {name.lower() for name, _ in declared}:
         raise JobOptionError(f"output column {output!r} is also a declared column")

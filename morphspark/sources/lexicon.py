@@ -30,12 +30,8 @@ from morphspark.functions.text import code_point_chars, code_point_value
 DEFAULT_CLASS = "DEFAULT"
 KANJI_CLASS = "KANJI"
 
-# Size limits for the parts of a dictionary that are held on every executor.
-MAX_CLASS_RANGES = 20_000
-MAX_TEMPLATES = 5_000
-MAX_CONTEXT_IDS = 4_096          # a dense matrix of at most 4096 x 4096 int32 (64 MiB)
-MAX_BROADCAST_WORDS = 4_000_000  # beyond this the word join is a shuffle join
-MAX_CLASSES = 150                # class codes are written as single characters
+# Class codes are written as single characters.
+MAX_CLASSES = 150
 
 
 @dataclass
@@ -93,17 +89,9 @@ def read_lexicon(spark: SparkSession, folder: str, fmt: str = "parquet") -> Lexi
                                load("lex_char_classes"), load("lex_unknown"))
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is held on every executor "
-                         "and must stay small")
-    return rows
-
-
 @dataclass
 class CompiledLexicon:
-    """Small, driver-held parts of a dictionary (all bounded, see limits above)."""
+    """Small, driver-held parts of a dictionary (their size depends on the dictionary alone)."""
 
     class_names: list[str]               # index = class code
     ranges: list[tuple[int, int, int]]   # (first, last, class code), sorted, disjoint
@@ -122,8 +110,7 @@ class CompiledLexicon:
     @classmethod
     def build(cls, lex: Lexicon) -> "CompiledLexicon":
         spark = lex.words.sparkSession
-        class_rows = _bounded_collect(lex.char_classes.distinct(), MAX_CLASS_RANGES,
-                                      "lex_char_classes")
+        class_rows = lex.char_classes.distinct().collect()
         names = sorted({r["char_class"] for r in class_rows} | {DEFAULT_CLASS})
         if len(names) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} character classes")
@@ -142,7 +129,7 @@ class CompiledLexicon:
             if f2 <= l1:
                 raise ValueError(f"character class ranges overlap: {f1}-{l1} and {f2}-{l2}")
 
-        tmpl_rows = _bounded_collect(lex.unknown, MAX_TEMPLATES, "lex_unknown")
+        tmpl_rows = lex.unknown.collect()
         templates: list[list[tuple]] = [[] for _ in names]
         for r in sorted(tmpl_rows, key=lambda r: r["entry_id"]):
             if r["char_class"] not in code:
@@ -163,9 +150,6 @@ class CompiledLexicon:
             F.max(F.greatest("left_id", "right_id")).alias("max_id")).first()
         max_id = max([stats["max_id"] or 0, conn_stats["max_id"] or 0]
                      + [max(t[1], t[2]) for ts in templates for t in ts])
-        if max_id + 1 > MAX_CONTEXT_IDS:
-            raise ValueError(f"context ids up to {max_id} exceed the dense matrix limit "
-                             f"{MAX_CONTEXT_IDS}")
         size = max_id + 1
         conn = lex.connections.toPandas()
         matrix = np.zeros((size, size), dtype=np.int32)   # an absent pair costs 0
@@ -225,8 +209,6 @@ class CompiledLexicon:
             F.col("surface").alias("gram"), "entry_id", "left_id", "right_id", "cost",
             self.search_penalty(F.length("surface"), all_kanji).cast("int").alias("penalty"),
             "part_of_speech", "base_form")
-        if self.words_rows <= MAX_BROADCAST_WORDS:
-            out = F.broadcast(out)
         return out
 
 

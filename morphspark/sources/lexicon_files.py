@@ -22,10 +22,11 @@ encoding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from morphspark.functions.text import code_point_chars, code_point_value
 from morphspark.sources.lexicon import DEFAULT_CLASS, Lexicon
 
 STANDARD_CHARSETS = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8"}
@@ -41,10 +42,33 @@ class LexiconFileError(ValueError):
     pass
 
 
+def escape_characters(text: Column, encoding: str) -> Column:
+    """Write every character that ``encoding`` lacks as ``&#x`` and its code point in hex.
+
+    Dictionary files in a legacy encoding keep all words this way. The session
+    must let encode() replace what it can't write
+    (``spark.sql.legacy.codingErrorAction``).
+    """
+    same = lambda x: F.decode(F.encode(x, encoding), encoding) == x
+    written = lambda c: F.when(same(c), c).otherwise(
+        F.concat(F.lit("&#x"), F.hex(code_point_value(c).cast("long")), F.lit(";")))
+    return F.when(same(text), text).otherwise(
+        F.array_join(F.transform(code_point_chars(text), written), ""))
+
+
+def _unescape(text: Column) -> Column:
+    parts = F.regexp_extract_all(text, F.lit("(?s)&#x[0-9A-F]+;|."), F.lit(0))
+    code = lambda p: F.unhex(F.lpad(F.regexp_replace(p, "[&#x;]", ""), 8, "0"))
+    read = lambda p: F.when(p.rlike("^&#x"), F.decode(code(p), "UTF-32")).otherwise(p)
+    return F.when(text.contains("&#x"), F.array_join(F.transform(parts, read), "")).otherwise(text)
+
+
 def _csv(spark: SparkSession, path: str, schema: str, encoding: str) -> DataFrame:
     if encoding.lower() not in STANDARD_CHARSETS:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    return spark.read.schema(schema).option("encoding", encoding).option("mode", "FAILFAST").csv(path)
+    rows = spark.read.schema(schema).option("encoding", encoding).option("mode", "FAILFAST").csv(path)
+    return rows.select(*[_unescape(F.col(c)).alias(c) if kind == "string" else F.col(c)
+                         for c, kind in rows.dtypes])
 
 
 def _numbered(df: DataFrame, name: str, base: int = 0) -> DataFrame:
@@ -116,7 +140,7 @@ def check_lexicon(words: DataFrame, connections: DataFrame, classes: DataFrame,
     if missing_left or missing_right:
         raise LexiconFileError("context ids without a matrix row: "
                                f"left {[r.id for r in missing_left]}, right {[r.id for r in missing_right]}")
-    spaced = words.where(F.col("surface").rlike(r"\s")).limit(5).collect()
+    spaced = words.where(F.col("surface").rlike(r"(?U)\s")).limit(5).collect()
     if spaced:
         raise LexiconFileError(f"surfaces containing white space: {[r.surface for r in spaced]}")
     bare = (classes.select("char_class").distinct()

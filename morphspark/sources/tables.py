@@ -118,27 +118,64 @@ def check_dispositions(spark: SparkSession, destination: Table, schema: T.Struct
     return present
 
 
+def _rename(spark: SparkSession, kind: str, old: str, new: str) -> None:
+    """Rename a folder or a catalog table; fails if it can't."""
+    if kind == "table":
+        spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+        return
+    fs, source = _hadoop_path(spark, old)
+    if not fs.rename(source, _hadoop_path(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def _replace(spark: SparkSession, staged: DataFrame, destination: Table, run: str,
+             present: bool) -> None:
+    """Write the result beside the destination, then swap the two by renaming.
+
+    The replaced data keeps its own name, ending in ``_replaced_`` and the run,
+    so nothing is lost whatever step fails.
+    """
+    kind = "path" if destination.name is None else "table"
+    place = (destination.path or destination.name).rstrip("/")
+    new, old = f"{place}_new_{run}", f"{place}_replaced_{run}"
+    if kind == "table":
+        staged.write.mode("errorifexists").saveAsTable(new)
+    else:
+        staged.write.mode("errorifexists").format(destination.fmt).save(new)
+    if present:
+        _rename(spark, kind, place, old)
+    try:
+        _rename(spark, kind, new, place)
+    except Exception:
+        if present:
+            _rename(spark, kind, old, place)
+        raise
+
+
 def write_table(spark: SparkSession, df: DataFrame, destination: Table, staging_root: str,
                 create: str = "CREATE_IF_NEEDED", write: str = "WRITE_TRUNCATE") -> None:
     """Compute ``df`` into a fresh staging folder, then publish it to the
     destination according to the dispositions (checked before computing and
-    again before publishing)."""
+    again before publishing). If publishing fails, the destination is as it was
+    and the staged result stays in the staging folder."""
     if create not in CREATE_DISPOSITIONS:
         raise ValueError(f"unknown create disposition {create!r}")
     if write not in WRITE_DISPOSITIONS:
         raise ValueError(f"unknown write disposition {write!r}")
     check_dispositions(spark, destination, df.schema, create, write)
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging = f"{staging_root.rstrip('/')}/staging-{run}"
     try:
         df.write.mode("errorifexists").parquet(staging)
         staged = spark.read.parquet(staging)
         present = check_dispositions(spark, destination, df.schema, create, write)
-        mode = "append" if (present and write == "WRITE_APPEND") else "overwrite"
-        if write == "WRITE_EMPTY" and present:
-            mode = "append"
-        if destination.name is not None:
-            staged.write.mode(mode).saveAsTable(destination.name)
-        else:
-            staged.write.mode(mode).format(destination.fmt).save(destination.path)
-    finally:
+    except Exception:
         remove_path(spark, staging)
+        raise
+    if not present or write == "WRITE_TRUNCATE":
+        _replace(spark, staged, destination, run, present)
+    elif destination.name is not None:
+        staged.write.mode("append").saveAsTable(destination.name)
+    else:
+        staged.write.mode("append").format(destination.fmt).save(destination.path)
+    remove_path(spark, staging)

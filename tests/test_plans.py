@@ -52,8 +52,9 @@ def test_tokenization_shuffles(spark, posts_path):
         # Every shuffle is keyed by a text key or a segment key: rows to texts,
         # tokens per text, texts, distinct segments and occurrences. The lattice
         # adds none of its own (its joins and aggregations reuse the segment
-        # partitioning).
-        assert set(shuffles) <= {"__th", "th", "th, text", "cid"}
+        # partitioning), but for the word list: where Spark may not broadcast it,
+        # as here, it is joined by word.
+        assert set(shuffles) <= {"__th", "th", "th, text", "cid", "gram"}
         assert "ReusedExchange" in plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
