@@ -8,7 +8,7 @@ from morphspark.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of text that one Arrow batch hands to Python, so that long texts don't pile up there.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 #: Buckets into which a group's rows are dealt before they are numbered.
 BUCKETS = 1024
 
