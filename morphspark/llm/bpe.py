@@ -29,7 +29,7 @@ _SPLIT = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}")
                        .replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 _MASK = (1 << 64) - 1
 #: Pre-tokens remembered per generation of a worker's memory.
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
 
 
 class PerfectHash:
