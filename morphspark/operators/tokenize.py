@@ -4,18 +4,15 @@ Plan, for an input DataFrame with a text column:
 
 1. Rows with NULL text are dropped; the text is cast to string and keyed by
    its SHA-256 (``th``).
-2. Distinct texts (a hash aggregation with map-side combine, so a text that a
+2. Distinct texts (an aggregation with map-side combine, so a text that a
    third of all rows share costs one row per map task).
-3. Each text is cut into sentence segments; distinct segments are keyed by
-   their SHA-256 (``cid``) and aggregated again, so each is solved once.
-4. The lattice of each distinct segment is built and solved (``lattice`` and
+3. The lattice of each distinct text is built and solved (``lattice`` and
    ``viterbi``) without a further shuffle.
-5. Segment tokens are joined back to (text, segment index), gathered per text
-   in order, and joined back to the rows. A row's tokens depend only on its
+4. The tokens are joined back to the rows. A row's tokens depend only on its
    text, so no row id is needed and repeated rows keep their own copies.
 
-Steps 5's joins are sort-merge joins on hash keys; a key shared by a large
-share of the rows is split by adaptive execution's skew-join handling.
+Both sides of step 4's join are shuffled for it alone, so adaptive execution can
+split a text that a large share of the rows has.
 """
 
 from __future__ import annotations
@@ -25,7 +22,6 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morphspark.functions.text import segments
 from morphspark.operators.lattice import build_lattice
 from morphspark.operators.viterbi import best_path_column
 from morphspark.sources.lexicon import CompiledLexicon, Lexicon
@@ -63,15 +59,13 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def segment_occurrences(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """th, segment_index, segment, cid: the segments of each text, in order."""
-    return (texts.select("th", F.posexplode(segments(F.col(text_col))).alias("segment_index", "segment"))
-            .withColumn("cid", text_key(F.col("segment"))))
-
-
-def distinct_segments(occurrences: DataFrame) -> DataFrame:
-    """cid, segment: one row per distinct segment, hash-partitioned by cid."""
-    return occurrences.groupBy("cid").agg(F.first("segment").alias("segment"))
+def distinct_texts(df: DataFrame, text: Column) -> DataFrame:
+    """th, text: one row per distinct non-NULL text, hash-partitioned by ``th``."""
+    # The NULL filter on the key matches the one the optimizer infers for the
+    # lattice's join, so both uses of the texts plan alike and share one shuffle.
+    return (df.select(text.cast("string").alias("text")).where(F.col("text").isNotNull())
+            .select(text_key(F.col("text")).alias("th"), "text").where(F.col("th").isNotNull())
+            .groupBy("th").agg(F.first("text").alias("text")))
 
 
 def _mode_list(modes) -> list[Mode]:
@@ -90,28 +84,29 @@ def _cost_mode(mode: Mode) -> str:
     return "normal" if mode is Mode.NORMAL else "search"
 
 
-def solve_segments(segs: DataFrame, lexicon: "Lexicon | CompiledLexicon",
-                   modes=Mode.NORMAL) -> DataFrame:
-    """Solve distinct segments (cid, segment) in one or more modes.
+def solve_texts(texts: DataFrame, lexicon: "Lexicon | CompiledLexicon",
+                modes=Mode.NORMAL) -> DataFrame:
+    """Solve distinct texts (th, text) in one or more modes.
 
     The lattice is built once; the path search runs once per cost scheme
     (NORMAL costs, or SEARCH costs with the long-candidate penalty). Returns
-    cid, segment, chars, n and, per scheme ``normal``/``search`` needed,
-    ``path_cost_<scheme>`` and ``path_<scheme>``, the chosen candidate structs
-    (``start``, ``len``, ids, costs, attributes, ``unknown``) in order.
+    th, chars and, per scheme ``normal``/``search`` needed, ``segments_<scheme>``
+    (path cost and number of tokens of each segment) and ``path_<scheme>``, the
+    chosen candidate structs (``start``, ``len``, ids, costs, attributes,
+    ``unknown``) in order.
     """
     lex = _compiled(lexicon)
     schemes = sorted({_cost_mode(m) for m in _mode_list(modes)})
-    lattice = build_lattice(segs, lex).withColumn("cands", F.concat("known", "unknown"))
+    lattice = build_lattice(texts, lex).withColumn("cands", F.concat("known", "unknown"))
     solved = lattice.select(
-        "cid", "segment", "chars", "n", "cands",
-        *[best_path_column(lex.matrix, F.col("n"), F.col("cands"), s == "search")
+        "th", "chars", "cands",
+        *[best_path_column(lex.matrix, F.col("cuts"), F.col("cands"), s == "search")
           .alias(f"solution_{s}") for s in schemes])
     picked = []
     for s in schemes:
-        picked.append(F.col(f"solution_{s}.path_cost").alias(f"path_cost_{s}"))
+        picked.append(F.col(f"solution_{s}.segments").alias(f"segments_{s}"))
         picked.append(F.transform(f"solution_{s}.picks", lambda j: F.col("cands")[j]).alias(f"path_{s}"))
-    return solved.select("cid", "segment", "chars", "n", *picked)
+    return solved.select("th", "chars", *picked)
 
 
 def path_tokens(path: Column, chars: Column, mode: "str | Mode") -> Column:
@@ -139,38 +134,13 @@ def tokens_column(mode: "str | Mode") -> str:
     return f"tokens_{Mode.parse(mode).value.lower()}"
 
 
-def segment_tokens(segs: DataFrame, lexicon: "Lexicon | CompiledLexicon",
-                   modes=Mode.NORMAL) -> DataFrame:
-    """cid and, per mode, ``tokens_<mode>`` plus ``path_cost_<scheme>`` and
-    ``token_count_<scheme>`` (candidates on the chosen path) per distinct segment."""
-    modes = _mode_list(modes)
-    solved = solve_segments(segs, lexicon, modes)
-    schemes = sorted({_cost_mode(m) for m in modes})
-    return solved.select(
-        "cid",
-        *[F.col(f"path_cost_{s}") for s in schemes],
-        *[F.size(f"path_{s}").cast("bigint").alias(f"token_count_{s}") for s in schemes],
-        *[path_tokens(F.col(f"path_{_cost_mode(m)}"), F.col("chars"), m).alias(tokens_column(m))
-          for m in modes])
-
-
 def tokens_per_text(texts: DataFrame, lexicon: "Lexicon | CompiledLexicon",
-                    modes=Mode.NORMAL, text_col: str = "text") -> DataFrame:
-    """th and ``tokens_<mode>`` per requested mode, for distinct texts
-    (``th`` = ``text_key(text)``). A text with no segments (the empty string)
-    has no row."""
+                    modes=Mode.NORMAL) -> DataFrame:
+    """th and ``tokens_<mode>`` per requested mode, for ``distinct_texts``."""
     modes = _mode_list(modes)
-    names = [tokens_column(m) for m in modes]
-    occurrences = segment_occurrences(texts, text_col)
-    solved = segment_tokens(distinct_segments(occurrences), lexicon, modes)
-    placed = occurrences.select("th", "segment_index", "cid").join(
-        solved.select("cid", *names), "cid")
-    gathered = placed.groupBy("th").agg(
-        F.array_sort(F.collect_list(F.struct("segment_index", *names))).alias("parts"))
-    def part(name: str):
-        return lambda p: p[name]
-    return gathered.select(
-        "th", *[F.flatten(F.transform("parts", part(name))).alias(name) for name in names])
+    return solve_texts(texts, lexicon, modes).select(
+        "th", *[path_tokens(F.col(f"path_{_cost_mode(m)}"), F.col("chars"), m).alias(tokens_column(m))
+                for m in modes])
 
 
 def tokenize(df: DataFrame, text_col: str, lexicon: "Lexicon | CompiledLexicon",
@@ -191,33 +161,20 @@ def tokenize_modes(df: DataFrame, text_col: str, lexicon: "Lexicon | CompiledLex
                    outputs: "dict[str, str | Mode]", keep: "list[str] | None" = None,
                    per_text: "DataFrame | None" = None) -> DataFrame:
     """As ``tokenize``, with one output column per entry of ``outputs``
-    (column name -> mode), all solved from one lattice per segment.
+    (column name -> mode), all solved from one lattice per text.
 
     ``per_text`` may supply the result of ``tokens_per_text`` for these texts
     and modes, computed earlier."""
     modes = _mode_list(list(outputs.values()))
     keep = list(df.columns) if keep is None else list(keep)
-    text = F.col(text_col).cast("string")
-    rows = (df.where(F.col(text_col).isNotNull())
-            .select(*[F.col(c) for c in keep], text.alias("__text"))
-            .withColumn("__th", text_key(F.col("__text"))))
-    # Grouping by key and text (no aggregate function) keeps this a hash
-    # aggregation with map-side combine; nothing downstream needs it
-    # partitioned by the key alone.
-    # The explicit NULL filter on the key matches the one the optimizer infers
-    # for the final join, so both uses of the texts plan alike and share one
-    # shuffle.
-    texts = (rows.where(F.col("__th").isNotNull())
-             .select(F.col("__th").alias("th"), F.col("__text").alias("text"))
-             .distinct())
+    text = F.col(text_col)
     if per_text is None:
-        per_text = tokens_per_text(texts, lexicon, modes)
-    per_text = per_text.withColumnRenamed("th", "__th")
-    joined = rows.join(per_text, "__th", "left")
-    empty = F.array().cast(TOKENS_TYPE)
+        per_text = tokens_per_text(distinct_texts(df, text), lexicon, modes)
+    rows = (df.where(text.isNotNull())
+            .select(*[F.col(c) for c in keep], text_key(text.cast("string")).alias("__th")))
+    joined = rows.join(per_text.withColumnRenamed("th", "__th"), "__th")
     return joined.select(
-        *[F.col(c) for c in keep],
-        *[F.coalesce(tokens_column(m), empty).alias(name) for name, m in outputs.items()])
+        *[F.col(c) for c in keep], *[F.col(tokens_column(m)).alias(name) for name, m in outputs.items()])
 
 
 def explode_tokens(df: DataFrame, token_col: str, keep: list[str]) -> DataFrame:

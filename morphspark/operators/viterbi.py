@@ -1,19 +1,18 @@
-"""Cheapest path through a segment's lattice, for a batch of segments at once.
+"""Cheapest path through each segment's lattice, for a batch of texts at once.
 
-A path covers the segment with candidates end to end. Its cost is the sum of
+A path covers a segment with candidates end to end. Its cost is the sum of
 the candidate costs plus ``matrix[right_id of the earlier, left_id of the
 later]`` for each adjacent pair, the segment start having right context
 ``start_context`` and the end left context ``end_context``. Among paths of
 equal cost the one chosen is, at the first token where they differ, the
 longer token, then the lower entry id.
 
-That tie rule looks at paths from the front, so the search runs backwards:
-``best[c]`` is the cheapest completion of the segment that starts with
-candidate ``c``. Candidates are processed by start offset from the end, all
-segments of the batch together, so each step is a handful of vectorised numpy
-operations over the candidates starting at that offset. Within one offset the
-candidates are kept longest-first, then by entry id, so the first minimum is
-the preferred one. The path is then read forwards from the segment start.
+That tie rule looks at paths from the front, so the search runs backwards: the
+cheapest completion of its segment is found for every candidate, last offset
+first. Candidates of one offset are kept longest-first, then by entry id, so the
+first minimum is the preferred one. The path is then read forwards from the
+segment's start. The segments of a batch lie end to end on one line of offsets,
+so a single pass serves them all, whatever their lengths.
 
 This is the only step of tokenization that is not a Spark expression: it is a
 sequential minimum over a lattice that Spark builds and hands over as arrays.
@@ -34,204 +33,112 @@ from pyspark.sql import types as T
 # beyond numpy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-UNREACHABLE = np.int64(1) << 40
+UNREACHABLE = float("inf")
 
-PATH_TYPE = T.StructType([
-    T.StructField("path_cost", T.LongType()),
+SOLUTION_TYPE = T.StructType([
+    T.StructField("segments", T.ArrayType(T.StructType([
+        T.StructField("path_cost", T.LongType()),
+        T.StructField("tokens", T.LongType()),
+    ]))),
     T.StructField("picks", T.ArrayType(T.IntegerType())),
 ])
 
 
-# Segments longer than this are solved one at a time with plain loops: the
-# batched search takes one step per offset, and on a single long segment each
-# step would be a few numpy calls on a handful of candidates.
-LONG_SEGMENT = 2_000
+def best_paths(lengths: np.ndarray, start: np.ndarray, length: np.ndarray, left: np.ndarray,
+               right: np.ndarray, cost: np.ndarray, entry: np.ndarray, matrix: np.ndarray,
+               start_context: int = 0, end_context: int = 0):
+    """Solve segments that lie end to end.
 
-
-def best_paths(lengths: np.ndarray, offsets: np.ndarray, start: np.ndarray, length: np.ndarray,
-               left: np.ndarray, right: np.ndarray, cost: np.ndarray, entry: np.ndarray,
-               matrix: np.ndarray, start_context: int = 0, end_context: int = 0,
-               long_segment: int = LONG_SEGMENT):
-    """Solve every segment of a batch.
-
-    ``lengths[r]`` is segment r's length; its candidates are the flat arrays'
-    slice ``offsets[r]:offsets[r+1]``. Returns ``(path_cost, picks)``: per
-    segment the cost (None if no path exists) and the chosen candidates as
-    indices into that segment's slice, in path order.
+    ``lengths`` are the segments' lengths; the other arrays describe the
+    candidates, whose ``start`` counts from the start of the first segment.
+    Returns ``(costs, picks, pick_offsets)``: the cost of each segment (None if
+    no path exists), and the chosen candidates in path order, those of segment r
+    being ``picks[pick_offsets[r]:pick_offsets[r + 1]]``.
     """
-    long_rows = np.flatnonzero(lengths > long_segment)
-    if long_rows.size:
-        return _with_long_rows(lengths, offsets, start, length, left, right, cost, entry, matrix,
-                               start_context, end_context, long_segment, long_rows)
-    batch = len(lengths)
-    m = len(start)
-    row = np.repeat(np.arange(batch, dtype=np.int64), np.diff(offsets))
-    order = np.lexsort((entry, -length, start, row))
-    s_row = row[order]
-    s_start = start[order].astype(np.int64)
-    s_end = s_start + length[order]
-    s_left = left[order]
-    s_right = right[order]
-    s_cost = cost[order].astype(np.int64)
-    width = int(lengths.max()) + 2 if batch else 2
-    key = s_row * width + s_start
-    end_key = s_row * width + s_end
-    lo = np.searchsorted(key, end_key, "left")
-    hi = np.searchsorted(key, end_key, "right")
-    at_end = s_end == lengths[s_row]
-
-    best = np.full(m, UNREACHABLE, dtype=np.int64)
-    nxt = np.full(m, -1, dtype=np.int64)
-    best[at_end] = s_cost[at_end] + matrix[s_right[at_end], end_context]
-
-    by_start = np.argsort(-s_start, kind="stable")
-    cuts = np.flatnonzero(np.diff(s_start[by_start])) + 1
-    for group in np.split(by_start, cuts):
-        group = group[~at_end[group]]
-        if group.size == 0:
+    order = np.lexsort((entry, -length, start))
+    left, right, cost = left[order], right[order], cost[order]
+    end = start[order] + length[order]
+    cuts = np.concatenate(([0], np.cumsum(lengths)))
+    # Candidates that start at offset p are first[p] .. first[p + 1] - 1.
+    first = np.searchsorted(start[order], np.arange(cuts[-1] + 2))
+    closes = np.zeros(cuts[-1] + 1, dtype=bool)
+    closes[cuts] = True
+    closes = closes[end]
+
+    follower = first[end]
+    count = np.where(closes, 0, first[end + 1] - follower)
+    links = np.concatenate(([0], np.cumsum(count)))
+    source = np.repeat(np.arange(len(order)), count)
+    target = np.arange(links[-1]) - np.repeat(links[:-1] - follower, count)
+    joint = matrix[right[source], left[target]].tolist()
+    best = np.where(closes, cost + matrix[right, end_context], 0).tolist()
+    following = [-1] * len(order)
+    cost, closes, follower, links = cost.tolist(), closes.tolist(), follower.tolist(), links.tolist()
+    for c in range(len(order) - 1, -1, -1):
+        if closes[c]:
             continue
-        count = hi[group] - lo[group]
-        group = group[count > 0]
-        count = count[count > 0]
-        if group.size == 0:
-            continue
-        first = np.concatenate(([0], np.cumsum(count)[:-1]))
-        src = np.repeat(group, count)
-        rank = np.arange(int(count.sum()), dtype=np.int64) - np.repeat(first, count)
-        dst = lo[src] + rank
-        value = np.minimum(matrix[s_right[src], s_left[dst]] + best[dst], UNREACHABLE)
-        scale = int(count.max()) + 1
-        packed = np.minimum.reduceat(value * scale + rank, first)
-        b_value, b_rank = np.divmod(packed, scale)
-        ok = b_value < UNREACHABLE
-        best[group[ok]] = s_cost[group[ok]] + b_value[ok]
-        nxt[group[ok]] = lo[group[ok]] + b_rank[ok]
-
-    head_key = np.arange(batch, dtype=np.int64) * width
-    head_lo = np.searchsorted(key, head_key, "left")
-    head_hi = np.searchsorted(key, head_key, "right")
-    costs: list = []
-    flat: list = []
-    pick_offsets = np.zeros(batch + 1, dtype=np.int32)
-    for r in range(batch):
-        a, b = int(head_lo[r]), int(head_hi[r])
-        if a < b:
-            value = matrix[start_context, s_left[a:b]] + best[a:b]
-            j = int(np.argmin(value))
-            if value[j] < UNREACHABLE:
-                costs.append(int(value[j]))
-                k = a + j
-                base = offsets[r]
-                while k >= 0:
-                    flat.append(order[k] - base)
-                    k = nxt[k]
-                pick_offsets[r + 1] = len(flat)
-                continue
-        costs.append(None)
-        pick_offsets[r + 1] = len(flat)
-    return costs, np.asarray(flat, dtype=np.int32), pick_offsets
-
-
-def _with_long_rows(lengths, offsets, start, length, left, right, cost, entry, matrix,
-                    start_context, end_context, long_segment, long_rows):
-    """Solve short rows together and long rows one by one, keeping row order."""
-    batch = len(lengths)
-    is_long = np.zeros(batch, dtype=bool)
-    is_long[long_rows] = True
-    short_rows = np.flatnonzero(~is_long)
-    results: dict = {}
-    if short_rows.size:
-        sizes = np.diff(offsets)[short_rows]
-        take = np.concatenate([np.arange(offsets[r], offsets[r + 1]) for r in short_rows]) \
-            if sizes.sum() else np.empty(0, dtype=np.int64)
-        sub_offsets = np.concatenate(([0], np.cumsum(sizes)))
-        costs, flat, pick_offsets = best_paths(
-            lengths[short_rows], sub_offsets, start[take], length[take], left[take], right[take],
-            cost[take], entry[take], matrix, start_context, end_context, long_segment)
-        for k, r in enumerate(short_rows):
-            results[r] = (costs[k], flat[pick_offsets[k]:pick_offsets[k + 1]])
-    rows_of_matrix = matrix.tolist()
-    for r in long_rows:
-        a, b = offsets[r], offsets[r + 1]
-        results[r] = _best_path_one(int(lengths[r]), start[a:b].tolist(), length[a:b].tolist(),
-                                    left[a:b].tolist(), right[a:b].tolist(), cost[a:b].tolist(),
-                                    entry[a:b].tolist(), rows_of_matrix, start_context, end_context)
-    costs, pieces = [], []
-    pick_offsets = np.zeros(batch + 1, dtype=np.int32)
-    for r in range(batch):
-        c, p = results[r]
-        costs.append(c)
-        pieces.append(np.asarray(p, dtype=np.int32))
-        pick_offsets[r + 1] = pick_offsets[r] + len(p)
-    flat = np.concatenate(pieces) if pieces else np.empty(0, dtype=np.int32)
-    return costs, flat, pick_offsets
-
-
-def _best_path_one(n, st, ln, lf, rt, cs, en, matrix_rows, start_context, end_context):
-    """One segment, with Python lists: (cost or None, picks in path order)."""
-    unreachable = int(UNREACHABLE)
-    by_start: dict = {}
-    for c in sorted(range(len(st)), key=lambda c: (st[c], -ln[c], en[c])):
-        by_start.setdefault(st[c], []).append(c)
-    best = [unreachable] * len(st)
-    nxt = [-1] * len(st)
-    for s in sorted(by_start, reverse=True):
-        for c in by_start[s]:
-            end = st[c] + ln[c]
-            row = matrix_rows[rt[c]]
-            if end == n:
-                best[c] = cs[c] + row[end_context]
-                continue
-            value, choice = unreachable, -1
-            for d in by_start.get(end, ()):
-                v = row[lf[d]] + best[d]
-                if v < value:
-                    value, choice = v, d
-            if choice >= 0:
-                best[c] = cs[c] + value
-                nxt[c] = choice
-    value, choice = unreachable, -1
-    row = matrix_rows[start_context]
-    for d in by_start.get(0, ()):
-        v = row[lf[d]] + best[d]
-        if v < value:
-            value, choice = v, d
-    if choice < 0:
-        return None, []
-    path = []
-    while choice >= 0:
-        path.append(choice)
-        choice = nxt[choice]
-    return value, path
-
-
-def best_path_column(matrix_broadcast, n: Column, candidates: Column, search: bool) -> Column:
-    """struct<path_cost bigint, picks array<int>> for each row's lattice.
-
-    ``candidates`` is the array of candidate structs (fields start, len,
-    entry_id, left_id, right_id, cost, penalty); ``picks`` index into it. In
-    SEARCH costs each candidate's penalty is added to its cost. The struct
-    fields are read from the Arrow batch without converting rows.
+        a, b, d = links[c], links[c + 1], follower[c]
+        value = UNREACHABLE
+        for k in range(a, b):
+            v = joint[k] + best[d]
+            if v < value:
+                value = v
+                following[c] = d
+            d += 1
+        best[c] = cost[c] + value
+
+    opening = matrix[start_context, left].tolist()
+    costs, picks, pick_offsets = [], [], [0]
+    for a, b in zip(first[cuts[:-1]].tolist(), first[cuts[:-1] + 1].tolist()):
+        value, c = min(((opening[c] + best[c], c) for c in range(a, b)), default=(UNREACHABLE, -1))
+        if value == UNREACHABLE:
+            costs.append(None)
+        else:
+            costs.append(value)
+            while c >= 0:
+                picks.append(c)
+                c = following[c]
+        pick_offsets.append(len(picks))
+    return costs, order[np.asarray(picks, dtype=np.int64)], np.asarray(pick_offsets)
+
+
+def best_path_column(matrix_broadcast, cuts: Column, candidates: Column, search: bool) -> Column:
+    """struct<segments array<struct<path_cost, tokens>>, picks array<int>> for
+    each text's lattice: cost and number of tokens of each segment, and the
+    chosen candidates of the whole text.
+
+    ``cuts`` holds the segments' lengths, ``candidates`` the candidate structs,
+    of which only the numbers that the search reads go to Python. In SEARCH costs
+    each candidate's penalty is added to its cost.
     """
 
-    @F.arrow_udf(PATH_TYPE)
-    def solve(n_a, cands_a):
+    @F.arrow_udf(SOLUTION_TYPE)
+    def solve(cuts_a, *fields):
         import pyarrow as pa
-        if isinstance(cands_a, pa.ChunkedArray):
-            cands_a = cands_a.combine_chunks()
-        raw = cands_a.offsets.to_numpy()
-        offsets = (raw - raw[0]).astype(np.int64)
-        fields = cands_a.flatten()
-
-        def col(name):
-            return fields.field(name).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-        cost = col("cost") + col("penalty") if search else col("cost")
-        lengths = np.asarray(n_a.to_numpy(zero_copy_only=False), dtype=np.int64)
-        costs, flat, pick_offsets = best_paths(
-            lengths, offsets, col("start"), col("len"), col("left_id"), col("right_id"), cost,
-            col("entry_id"), matrix_broadcast.value)
-        picks = pa.ListArray.from_arrays(pa.array(pick_offsets, pa.int32()), pa.array(flat, pa.int32()))
-        return pa.StructArray.from_arrays([pa.array(costs, pa.int64()), picks],
-                                          names=["path_cost", "picks"])
-
-    return solve(n, candidates)
+
+        def flat(lists):
+            if isinstance(lists, pa.ChunkedArray):
+                lists = lists.combine_chunks()
+            offsets = lists.offsets.to_numpy().astype(np.int64)
+            return offsets - offsets[0], lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+        segment_offsets, lengths = flat(cuts_a)
+        offsets, start = flat(fields[0])
+        length, entry, left, right, cost, *penalty = (flat(f)[1] for f in fields[1:])
+        text_starts = np.concatenate(([0], np.cumsum(lengths)))[segment_offsets[:-1]]
+        sizes = np.diff(offsets)
+        costs, picks, pick_offsets = best_paths(
+            lengths, start + np.repeat(text_starts, sizes), length, left, right,
+            sum(penalty, cost), entry, matrix_broadcast.value)
+        picks = picks - np.repeat(offsets[:-1], sizes)[picks]
+        solved = pa.StructArray.from_arrays(
+            [pa.array(costs, pa.int64()), pa.array(np.diff(pick_offsets), pa.int64())],
+            names=["path_cost", "tokens"])
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(segment_offsets, pa.int32()), solved),
+             pa.ListArray.from_arrays(pa.array(pick_offsets[segment_offsets], pa.int32()),
+                                      pa.array(picks, pa.int32()))],
+            names=["segments", "picks"])
+
+    names = ["start", "len", "entry_id", "left_id", "right_id", "cost"] + ["penalty"] * search
+    return solve(cuts, *[candidates[name] for name in names])

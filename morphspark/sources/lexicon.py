@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morphspark.functions.text import code_point_chars, code_point_value
+from morphspark.functions.text import code_point_chars, code_point_value, segments
 
 DEFAULT_CLASS = "DEFAULT"
 KANJI_CLASS = "KANJI"
@@ -201,8 +201,9 @@ class CompiledLexicon:
         return F.element_at(F.array(*per_class), class_code + 1)
 
     def _words_join(self) -> DataFrame:
-        """The word list keyed by surface, with each entry's SEARCH penalty."""
-        words = self.source.words
+        """The word list keyed by surface, with each entry's SEARCH penalty.
+        A word with a segment's end inside can never match and is left out."""
+        words = self.source.words.where(F.size(segments(F.col("surface"))) == 1)
         chars = code_point_chars(F.col("surface"))
         all_kanji = F.forall(chars, lambda ch: self.class_code(code_point_value(ch)) == self.kanji_code)
         out = words.select(

@@ -38,28 +38,35 @@ def brute(n, rows, matrix):
     return min(paths, key=lambda p: (p[0], [(-rows[k][1], rows[k][5]) for k in p[1]]))
 
 
-def solve(lattices, matrix, long_segment):
+def solve(lattices, matrix):
     lengths = np.array([n for n, _ in lattices], dtype=np.int64)
     sizes = [len(rows) for _, rows in lattices]
     offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
     flat = [r for _, rows in lattices for r in rows]
-    cols = [np.array([r[k] for r in flat], dtype=np.int64) for k in range(6)]
-    start, length, left, right, cost, entry = cols
-    costs, picks, pick_offsets = best_paths(lengths, offsets, start, length, left, right, cost,
-                                            entry, matrix, long_segment=long_segment)
-    return [(costs[r], picks[pick_offsets[r]:pick_offsets[r + 1]].tolist())
+    start, length, left, right, cost, entry = np.array(flat, dtype=np.int64).reshape(-1, 6).T
+    start = start + np.repeat(np.cumsum(lengths) - lengths, sizes)
+    costs, picks, pick_offsets = best_paths(lengths, start, length, left, right, cost, entry, matrix)
+    return [(costs[r], (picks[pick_offsets[r]:pick_offsets[r + 1]] - offsets[r]).tolist())
             for r in range(len(lattices))]
 
 
-def test_batched_and_single_segment_forms_agree_with_brute_force():
+def test_batched_and_single_segments_agree_with_brute_force():
     rng = np.random.default_rng(3)
     matrix = rng.integers(-20, 40, size=(4, 4)).astype(np.int32)
     lattices = [(n, random_lattice(rng, n)) for n in itertools.chain(range(1, 9), range(1, 9))]
-    batched = solve(lattices, matrix, long_segment=10_000)
-    single = solve(lattices, matrix, long_segment=0)
-    mixed = solve(lattices, matrix, long_segment=4)
-    assert batched == single == mixed
+    batched = solve(lattices, matrix)
+    assert batched == [solve([lattice], matrix)[0] for lattice in lattices]
     for (n, rows), (cost, picks) in zip(lattices, batched):
         want_cost, want_path = brute(n, rows, matrix.tolist())
         assert cost == want_cost
         assert picks == want_path
+
+
+def test_a_segment_without_a_path_has_no_cost():
+    # Made-up lattices: nothing covers the second character of the middle one, and
+    # negative connection costs must not make up for it.
+    matrix = np.full((2, 2), -1000, dtype=np.int32)
+    word = (0, 1, 1, 1, 5, 1)
+    assert solve([(1, [word]), (2, [word]), (1, [word])], matrix) == [
+        (-1995, [0]), (None, []), (-1995, [0])]
+    assert solve([], matrix) == []
