@@ -140,5 +140,8 @@ def best_path_column(matrix_broadcast, cuts: Column, candidates: Column, search:
                                       pa.array(picks, pa.int32()))],
             names=["segments", "picks"])
 
+    # Said to be nondeterministic so that the optimizer never copies the search
+    # into a filter (as it does for an exploded column), where it would run again.
+    solve = solve.asNondeterministic()
     names = ["start", "len", "entry_id", "left_id", "right_id", "cost"] + ["penalty"] * search
     return solve(cuts, *[candidates[name] for name in names])
