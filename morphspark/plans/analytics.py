@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morphspark.functions.text import lemma
+from morphspark.session import written
 
 SYMBOL_POS = "記号"   # top-level part of speech of punctuation, symbols and white space
 NOUN_POS = "名詞"     # top-level part of speech of nouns
@@ -62,9 +63,11 @@ def latest_versions(posts: DataFrame, key: str = "post_id", version: str = "revi
 
 
 def tfidf_top_terms(tokens: DataFrame, corpus_size: int, top: int = 5) -> DataFrame:
-    """post_id, rank, lemma, score = tf * ln(N / df); best ``top`` per post."""
+    """post_id, rank, lemma, score = tf * ln(N / df); best ``top`` per post.
+
+    The counts per post are written once, as both tf and df come from them."""
     words = with_lemma(tokens.where(~is_symbol(F.col("part_of_speech"))))
-    tf = words.groupBy("post_id", "lemma").agg(F.count(F.lit(1)).alias("tf"))
+    tf = written(words.groupBy("post_id", "lemma").agg(F.count(F.lit(1)).alias("tf")), "term-counts")
     df = tf.groupBy("lemma").agg(F.count(F.lit(1)).alias("df"))
     scored = tf.join(df, "lemma").withColumn(
         "score", F.col("tf") * F.log(F.lit(float(corpus_size)) / F.col("df")))
@@ -183,17 +186,19 @@ def approx_distinct_lemmas_by_channel(tokens: DataFrame, rsd: float = 0.01) -> D
             .agg(F.approx_count_distinct("lemma", rsd).cast("double").alias("distinct_lemmas")))
 
 
+#: Lemmas that a sketch tracks: counts are off by less than a thousandth of all tokens.
+TRACKED_LEMMAS = 10_000
+
+
 def top_lemmas(tokens: DataFrame, top: int = 100) -> DataFrame:
-    """lemma, occurrences: the ``top`` most frequent lemmas; symbols left out.
-
-    Counting is one aggregation with map-side combine (memory bounded by the
-    vocabulary of a task, spilling beyond it) and the top is taken per
-    partition before the final merge, so no task sees more than ``top`` rows
-    per partition."""
-    counts = (with_lemma(tokens.where(~is_symbol(F.col("part_of_speech"))))
-              .groupBy("lemma").agg(F.count(F.lit(1)).alias("occurrences")))
-    return (counts.orderBy(F.col("occurrences").desc(), F.col("lemma").asc()).limit(top)
-            .select("lemma", F.col("occurrences").cast("double").alias("occurrences")))
+    """lemma, occurrences: estimates for the ``top`` most frequent lemmas; symbols left out.
+
+    One pass with a frequent-items sketch per task, of at most ``TRACKED_LEMMAS``
+    lemmas however large the vocabulary is."""
+    found = with_lemma(tokens.where(~is_symbol(F.col("part_of_speech")))).agg(
+        F.expr(f"approx_top_k(lemma, {top}, {TRACKED_LEMMAS})").alias("found"))
+    return found.select(F.explode("found").alias("f")).select(
+        F.col("f.item").alias("lemma"), F.col("f.count").cast("double").alias("occurrences"))
 
 
 QUANTILES = (0.5, 0.9, 0.99)
