@@ -12,9 +12,8 @@
 without a join: the character-class ranges become a balanced ``CASE`` tree,
 the unknown-word templates a literal per class, and the connection costs a
 dense matrix shipped once per executor as a broadcast variable. Each of these
-is bounded by the dictionary, not by the data, and the bounds are checked.
-The word list itself stays a DataFrame and is joined; it is broadcast only
-when its row count is under a limit.
+depends on the dictionary's size, not on the data's. The word list itself stays
+a DataFrame and is joined; Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
