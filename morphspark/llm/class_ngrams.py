@@ -5,8 +5,11 @@ words predict each other best. A text's probability is then the product, over
 its words, of the chance of the word's class after the class before it and the
 chance of the word within its class; both are smoothed.
 
-Frequent words are clustered one by one. All others are clustered by their
-ending, so every word has a class, seen or not. Counts cover all training text.
+The most frequent words are clustered first, together with groups of word
+endings. From there every other training word moves to the class that suits its
+own neighbours best; all move at once, the class pairs are counted again, and so
+on while that helps. Words that training has not seen take the class of their
+ending. Counts cover all training text.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import repeat
 from zlib import crc32
 
@@ -32,10 +36,19 @@ WORD_UNITS, ENDING_UNITS = 800, 224
 UNITS = WORD_UNITS + ENDING_UNITS
 CLASSES = 48
 _SWEEPS = 12
+#: Most rounds in which the other words move, and the growth of the likelihood that is worth another.
+_ROUNDS, _LEAST_GROWTH = 4, 0.002
 #: Weight of a class's overall share in its transitions, in counts.
 _PRIOR = 20.0
 #: Distinct words that a task gathers before it passes their counts on.
 _GATHERED = 400_000
+#: Tokens, or rows of counts, that a task sums up at a time.
+_SUMMED = 1 << 20
+#: Ids of words: classes stand for the most frequent words, then come places of held words, then hashes.
+_HASHED = 1 << 61
+#: Codes of a word's neighbours by class: after it; before it, from the most frequent words and from
+#: others. The last ones give the word's own class.
+_BEFORE, _BEFORE_OTHER, _OWN = CLASSES, 2 * CLASSES, 3 * CLASSES
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -68,14 +81,22 @@ def ending_unit(word: bytes) -> int:
     return WORD_UNITS + crc32(word[-2:]) % ENDING_UNITS
 
 
+def hashed_id(word: bytes) -> int:
+    """The id of a word that tasks don't hold."""
+    return _HASHED | int.from_bytes(blake2b(word, digest_size=8).digest()) >> 3
+
+
 class HeldWords:
-    """Counts and units of the most frequent words; bounded by ``HELD_WORDS``."""
+    """Counts and units of the end and the most frequent words; bounded by ``HELD_WORDS``."""
 
     def __init__(self, words: list[bytes], counts: list[int]):
+        if END not in words[:1]:
+            words, counts = [END, *words], [0, *counts]
         self.places = {word: i for i, word in enumerate(words)}
-        self.logs = np.log10(np.array([*counts, 1], dtype=np.float64) + 0.5)
+        self.counts = np.array(counts, dtype=np.int64)
+        self.logs = np.log10(self.counts + 0.5)
         self.units = np.array([i if i < WORD_UNITS else ending_unit(word)
-                               for i, word in enumerate(words)] + [0], dtype=np.int64)
+                               for i, word in enumerate(words)], dtype=np.int64)
 
     def find(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Place (-1: not held) and unit of each token, and the tokens not held."""
@@ -91,9 +112,8 @@ class HeldWords:
 def _count_pairs(held):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(UNITS * UNITS, dtype=np.int64)
-        end = held.value.units[held.value.places[END]] if END in held.value.places else ending_unit(END)
         for batch in batches:
-            units = [np.array([end])]
+            units = [held.value.units[:1]]
             units += [held.value.find(tokens_of(t.as_py()))[1] for t in batch.column(0)]
             chain = np.concatenate(units)
             total += np.bincount(chain[:-1] * UNITS + chain[1:], minlength=UNITS * UNITS)
@@ -102,19 +122,6 @@ def _count_pairs(held):
     return pairs
 
 
-def _count_units(held):
-    """Tokens and distinct words of each unit, from the vocabulary."""
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, words = np.zeros(UNITS), np.zeros(UNITS)
-        for batch in batches:
-            found = held.value.find(batch.column(0).to_pylist())[1]
-            tokens += np.bincount(found, weights=batch.column(1).to_numpy(), minlength=UNITS)
-            words += np.bincount(found, minlength=UNITS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(UNITS)), pa.array(tokens), pa.array(words)], ["unit", "tokens", "words"])
-    return units
-
-
 def _information(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -166,46 +173,268 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = _SWEEPS) -
     return of
 
 
-def class_log_chances(pairs: np.ndarray, of: np.ndarray, tokens: np.ndarray,
-                      words: np.ndarray) -> np.ndarray:
-    """log10 of P(class after class) over the class's emission total, for each pair of units' classes."""
-    classes = int(of.max()) + 1
-    member = np.zeros((len(of), classes))
-    member[np.arange(len(of)), of] = 1
-    counts = member.T @ pairs @ member
-    share = (counts.sum(axis=0) + 1) / (counts.sum() + classes)
+def _summed(word: np.ndarray, code: np.ndarray, n: np.ndarray) -> tuple:
+    """Counts added up by word and code, in order of both."""
+    order = np.lexsort((code, word))
+    word, code = word[order], code[order]
+    first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (code[1:] != code[:-1])][:len(word)])
+    return word[first], code[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _count_neighbours(model):
+    """How often each word outside the most frequent ones has each neighbour.
+
+    ``near`` is twice the neighbour's id, plus one if it comes before the word.
+    """
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, of = model.value
+        ids = np.arange(len(held.counts)) + CLASSES
+        ids[:WORD_UNITS] = of[:len(ids[:WORD_UNITS])]
+        chain, size = [ids[:1]], 0
+
+        def flush() -> pa.RecordBatch:
+            joined = np.concatenate(chain)
+            left, right = joined[:-1], joined[1:]
+            a, b = left >= CLASSES, right >= CLASSES
+            near = np.concatenate([right[a] * 2, left[b] * 2 + 1])
+            word, near, n = _summed(np.concatenate([left[a], right[b]]), near, np.ones(len(near), np.int64))
+            return pa.RecordBatch.from_arrays([pa.array(word), pa.array(near), pa.array(n)],
+                                              ["word", "near", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                places, _, others = held.find(tokens_of(text.as_py()))
+                found = ids[places]
+                if others:
+                    found[places < 0] = [hashed_id(word) for word in others]
+                chain.append(found)
+                size += len(found)
+                if size >= _SUMMED:
+                    yield flush()
+                    chain, size = [ids[:1]], 0
+        yield flush()
+    return neighbours
+
+
+def _vocabulary(model):
+    """Id, count and first class of each word outside the most frequent ones."""
+    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, of = model.value
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            places, units, others = held.find(words)
+            ids = places + CLASSES
+            ids[places < 0] = [hashed_id(word) for word in others]
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array(ids), batch.column(0), batch.column(1), pa.array(of[units])],
+                ["id", "word", "n", "class"])
+            yield rows.filter(pa.array((places < 0) | (places >= WORD_UNITS)))
+    return vocabulary
+
+
+def _by_class(classes):
+    """Neighbours summed by class: one row for each word in a stretch of rows."""
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            word, near, n = (np.concatenate(c) for c in zip(*gathered))
+            other = near >> 1
+            start = np.where(near & 1 == 0, 0, np.where(other < CLASSES, _BEFORE, _BEFORE_OTHER))
+            word, code, n = _summed(word, start + classes.value[other], n)
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            offsets = pa.array(np.r_[first, len(word)].astype(np.int32))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(word[first]), pa.ListArray.from_arrays(offsets, pa.array(code.astype(np.int16))),
+                 pa.ListArray.from_arrays(offsets, pa.array(n))], ["word", "codes", "counts"])
+
+        for batch in batches:
+            if batch.num_rows:
+                gathered.append([c.to_numpy() for c in batch.columns])
+                size += batch.num_rows
+            if size >= _SUMMED:
+                yield flush()
+                gathered, size = [], 0
+        if gathered:
+            yield flush()
+    return vectors
+
+
+def _entries(batch: pa.RecordBatch) -> tuple:
+    """Row, code and count of each neighbour class, and each row's own class."""
+    codes, counts = batch.column(1), batch.column(2)
+    row = np.repeat(np.arange(len(codes)), np.diff(codes.offsets.to_numpy()))
+    code, n = codes.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy()
+    own = np.zeros(len(codes), dtype=np.int64)
+    mark = code >= _OWN
+    own[row[mark]] = code[mark] - _OWN
+    return row[~mark], code[~mark], n[~mark], own
+
+
+def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Class pairs with a word outside the most frequent ones; then such words by class."""
+    total = np.zeros(CLASSES * (CLASSES + 1))
+    for batch in batches:
+        row, code, n, own = _entries(batch)
+        # A pair of two such words counts where its first word is.
+        once = code < _BEFORE_OTHER
+        row, code, n = row[once], code[once], n[once]
+        pair = np.where(code < _BEFORE, own[row] * CLASSES + code, (code - _BEFORE) * CLASSES + own[row])
+        total += np.bincount(pair, weights=n, minlength=len(total))
+        total[CLASSES ** 2:] += np.bincount(own, minlength=CLASSES)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
+
+
+def best_classes(row: np.ndarray, code: np.ndarray, n: np.ndarray, own: np.ndarray,
+                 pairs: np.ndarray) -> np.ndarray:
+    """The class with the largest exchange gain for each word, while all others stay."""
+    code = np.where(code >= _BEFORE_OTHER, code - CLASSES, code)
+    row, code, n = _summed(row, code, n)
+
+    def gains(before: np.ndarray, n: np.ndarray, own: np.ndarray) -> np.ndarray:
+        gain = _information(before + n[:, None]) - _information(before)
+        at = np.arange(len(n)), own
+        gain[at] = _information(before[at]) - _information(before[at] - n)
+        return gain
+
+    gain = np.add.reduceat(gains(np.concatenate([pairs.T, pairs])[code], n, own[row]),
+                           np.searchsorted(row, np.arange(len(own))), axis=0)
+    times = np.bincount(row, weights=n * (code < _BEFORE), minlength=len(own))
+    for sums in (pairs.sum(axis=1), pairs.sum(axis=0)):
+        gain -= gains(np.broadcast_to(sums, gain.shape), times, own)
+    best, each = gain.argmax(axis=1), np.arange(len(own))
+    return np.where(gain[each, best] > gain[each, own] + 1e-9, best, own)
+
+
+def _move_words(pairs: np.ndarray):
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(best_classes(*_entries(batch), pairs))], ["word", "class"])
+    return move
+
+
+def _likelihood(pairs: np.ndarray) -> float:
+    """Log likelihood of the class bigrams, but for a part that no exchange changes."""
+    return float(_information(pairs).sum() - _information(pairs.sum(axis=1)).sum()
+                 - _information(pairs.sum(axis=0)).sum())
+
+
+def place_words(learned: DataFrame, words: DataFrame, held: HeldWords, units: np.ndarray,
+                of: np.ndarray) -> tuple:
+    """A class for every training word, from the classes ``of`` the units.
+
+    Returns the classes of held words, a table ``word, n, class`` of all others,
+    the counts of class pairs, and the number of distinct words in each class.
+    """
+    spark = learned.sparkSession
+    model = spark.sparkContext.broadcast((held, of))
+    vocabulary = materialise(words.mapInArrow(_vocabulary(model), "id long, word binary, n long, class long"),
+                             "vocabulary")
+    near = materialise(learned.mapInArrow(_count_neighbours(model), "word long, near long, n long"),
+                       "neighbours")
+    top = min(WORD_UNITS, len(held.counts))
+    member = np.eye(CLASSES)[of[:top]]
+    fixed = member.T @ units[:top, :top] @ member
+    fixed_words = member[held.counts[:top] > 0].sum(axis=0)
+    placed, best = vocabulary.select(F.col("id").alias("word"), "class"), None
+    for turn in range(_ROUNDS + 1):
+        classes = of[held.units]
+        found = placed.where(F.col("word") < _HASHED).toPandas()
+        classes[found["word"].to_numpy(dtype=np.int64) - CLASSES] = found["class"]
+        # Neighbours that tasks don't hold come with their class, behind the held words.
+        own = np.arange(CLASSES)
+        known = spark.sparkContext.broadcast(np.concatenate([own, classes, own]))
+        rare = placed.where(F.col("word") >= _HASHED).select(F.col("word").alias("id"), "class")
+        other = (F.col("class") + CLASSES + len(classes)) * 2 + F.col("near") % 2
+        joined = (near.where(F.col("near") >= 2 * _HASHED)
+                  .join(rare, F.shiftright("near", 1) == F.col("id")).select("word", other.alias("near"), "n"))
+        vectors = (near.where(F.col("near") < 2 * _HASHED).union(joined)
+                   .mapInArrow(_by_class(known), "word long, codes array<short>, counts array<long>")
+                   .union(placed.select("word", F.array((F.col("class") + _OWN).cast("short")),
+                                        F.array(F.lit(1).cast("long")))))
+        vectors = materialise(vectors.groupBy("word").agg(
+            F.flatten(F.collect_list("codes")).alias("codes"),
+            F.flatten(F.collect_list("counts")).alias("counts")), "class-neighbours")
+        sums = (vectors.mapInArrow(_count_classes, "pair long, n double")
+                .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
+        total = np.zeros(CLASSES * (CLASSES + 1))
+        total[sums["pair"].to_numpy(dtype=np.int64)] = sums["n"]
+        pairs = fixed + total[:CLASSES ** 2].reshape(CLASSES, CLASSES)
+        value, before = _likelihood(pairs), best and best[0]
+        if best is None or value > before:
+            best = value, classes, placed, pairs, fixed_words + total[CLASSES ** 2:]
+        if turn == _ROUNDS or before is not None and value - before <= _LEAST_GROWTH * abs(before):
+            break
+        placed = materialise(vectors.mapInArrow(_move_words(pairs), "word long, class long"), "placed")
+    _, classes, placed, pairs, sizes = best
+    rare = placed.where(F.col("word") >= _HASHED).select(F.col("word").alias("at"), F.col("class").alias("of"))
+    others = vocabulary.join(rare, F.col("id") == F.col("at")).select("word", "n", F.col("of").alias("class"))
+    return classes, materialise(others, "rare-words"), pairs, sizes
+
+
+def class_log_chances(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """log10 of P(class after class) over the class's emission total, for each pair of classes.
+
+    A class has as many tokens as pairs that it begins.
+    """
+    share = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
     chance = (counts + _PRIOR * share) / (counts.sum(axis=1, keepdims=True) + _PRIOR)
-    emission = member.T @ tokens + 0.5 * (member.T @ words + 1)
+    emission = counts.sum(axis=1) + 0.5 * (words + 1)
     return np.log10(chance) - np.log10(emission)
 
 
 _SCORE_TYPE = ("n_tokens long, n_held long, held_log double, class_log double, "
-               "others array<struct<word: binary, times: int>>")
+               "others array<struct<at: int, word: binary, ending: int, before: int, after: int>>")
 
 
 def _scorer(model):
-    """Column function: everything of a text's score but the counts of words not held."""
+    """Column function: a text's score but for words not held, and those with their neighbours' classes.
+
+    A neighbour that is not held either has class -1.
+    """
+    other = pa.struct([("at", pa.int32()), ("word", pa.binary()), ("ending", pa.int32()),
+                       ("before", pa.int32()), ("after", pa.int32())])
     kind = pa.struct([("n_tokens", pa.int64()), ("n_held", pa.int64()), ("held_log", pa.float64()),
-                      ("class_log", pa.float64()),
-                      ("others", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())])))])
+                      ("class_log", pa.float64()), ("others", pa.list_(other))])
 
     def score(texts: pa.Array) -> pa.Array:
-        held, of, chances = model.value
-        end = of[held.find([END])[1]]
+        held, of, known, chances = model.value
         out = []
         for text in texts:
             tokens = tokens_of(text.as_py())
             places, units, others = held.find(tokens)
-            classes = np.concatenate([end, of[units]])
+            classes = np.concatenate([known[:1], np.where(places < 0, -1, known[places])])
+            left, right = classes[:-1], classes[1:]
+            both = (left >= 0) & (right >= 0)
+            at = np.flatnonzero(places < 0)
+            inside = places[places >= 0]
+            columns = (at, others, of[units[at]], classes[at], classes[at + 2])
             out.append({
-                "n_tokens": len(tokens), "n_held": len(tokens) - len(others),
-                "held_log": float(held.logs[places[places >= 0]].sum()),
-                "class_log": float(chances[classes[:-1], classes[1:]].sum()),
-                "others": [{"word": w, "times": n} for w, n in Counter(others).items()]})
+                "n_tokens": len(tokens), "n_held": int((held.counts[inside] > 0).sum()),
+                "held_log": float(held.logs[inside].sum()),
+                "class_log": float(chances[left[both], right[both]].sum()),
+                "others": [dict(zip(("at", "word", "ending", "before", "after"), x)) for x in zip(
+                    *(c if c is others else c.tolist() for c in columns))]})
         return pa.array(out, type=kind)
     return F.arrow_udf(score, _SCORE_TYPE)
 
 
+def _rest_scorer(model):
+    """Column function: the class part of a text's pairs with words not held, given in order."""
+    def score(texts: pa.Array) -> pa.Array:
+        chances = model.value[-1]
+        _, own, before, after = (c.to_numpy() for c in texts.flatten().flatten())
+        # The end is held, so a word not held has one after it in its text.
+        after = np.where(after < 0, np.r_[own[1:], 0][:len(own)], after)
+        logs = chances[own, after] + np.where(before < 0, 0, chances[before, own])
+        ends = np.cumsum(texts.value_lengths().to_numpy())
+        return pa.array(np.diff(np.r_[0, np.cumsum(logs)][np.r_[0, ends]]))
+    return F.arrow_udf(score, "double")
+
+
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """log10 probabilities of every text, from a model of those where ``training`` holds.
@@ -223,30 +452,30 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
                         .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
     tokens, distinct = total["tokens"] or 0, total["words"]
-    top = words.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    top = words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(HELD_WORDS).toPandas()
     held = HeldWords([bytes(w) for w in top["word"]], top["n"].tolist())
     shared = spark.sparkContext.broadcast(held)
-    pairs = np.zeros(UNITS * UNITS)
+    units = np.zeros(UNITS * UNITS)
     found = (learned.mapInArrow(_count_pairs(shared), "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    pairs[found["pair"].to_numpy(dtype=np.int64)] = found["n"]
-    pairs = pairs.reshape(UNITS, UNITS)
-    sizes = np.zeros((UNITS, 2))
-    by_unit = (words.mapInArrow(_count_units(shared), "unit long, tokens double, words double")
-               .groupBy("unit").agg(F.sum("tokens"), F.sum("words")).toPandas().to_numpy())
-    if len(by_unit):
-        sizes[by_unit[:, 0].astype(np.int64)] = by_unit[:, 1:]
-    of = exchange(pairs)
-    model = spark.sparkContext.broadcast((held, of, class_log_chances(pairs, of, *sizes.T)))
+    units[found["pair"].to_numpy(dtype=np.int64)] = found["n"]
+    units = units.reshape(UNITS, UNITS)
+    of = exchange(units)
+    known, rare, pairs, sizes = place_words(learned, words, held, units, of)
+    model = spark.sparkContext.broadcast((held, of, known, class_log_chances(pairs, sizes)))
 
     scored = materialise(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training",
                                       _scorer(model)("text").alias("s"))
                          .select("row", "doc_id", "training", "s.*"), "scores")
     others = scored.select("row", F.explode("others").alias("o")).select("row", "o.*")
     count = F.coalesce("n", F.lit(0))
-    rest = (others.join(words.withColumnRenamed("word", "at"), F.col("word") == F.col("at"), "left")
-            .groupBy("row").agg(F.sum(F.col("times") * F.log10(count + 0.5)).alias("other_log"),
-                                F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("other_known")))
+    own = F.coalesce("class", "ending").cast("int")
+    rest = (others.withColumnRenamed("word", "found").join(rare, F.col("found") == F.col("word"), "left")
+            .groupBy("row").agg(F.sum(F.log10(count + 0.5)).alias("other_log"),
+                                F.sum(F.when(count > 0, 1).otherwise(0)).alias("other_known"),
+                                F.sort_array(F.collect_list(F.struct("at", own.alias("own"), "before", "after")))
+                                .alias("places"))
+            .withColumn("other_class", _rest_scorer(model)("places")).drop("places"))
     word_log = F.col("held_log") + F.coalesce("other_log", F.lit(0.0))
     unit_log = math.log10(tokens + 0.5 * (distinct + 1))
     return scored.drop("others").join(rest, "row", "left").select(
@@ -254,7 +483,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
         (F.col("n_held") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (word_log - F.col("n_tokens") * unit_log).alias("base_score"),
-        (word_log + F.col("class_log")).alias("score"))
+        (word_log + F.col("class_log") + F.coalesce("other_class", F.lit(0.0))).alias("score"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,6 +142,27 @@ def test_class_scores(spark):
     assert class_ngrams.score_texts(docs.limit(3), F.lit(False)).count() == 3
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    # Made-up words of two kinds that take turns; all end alike, so only neighbours tell them apart.
+    chance = random.Random(5)
+    kinds = [[f"{k}{i}xx" for i in range(430)] for k in "nv"]
+    texts = [" ".join(chance.choice(k[:420]) for _ in range(12) for k in kinds) for _ in range(1200)]
+    for i in range(420, 430):
+        n, v = ([chance.choice(k[:420]) for _ in range(10)] for k in kinds)
+        texts += [f"{a} {kinds[1][i]} {b} {c} {kinds[0][i]} {d}" for a, b, c, d in zip(n, n[::-1], v, v[::-1])]
+    rare = [k[420:] for k in kinds]
+    texts += [" ".join(w for pair in zip(*rare) for w in pair), " ".join(rare[0] + rare[1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for held in (class_ngrams.HELD_WORDS, 810):
+        monkeypatch.setattr(class_ngrams, "HELD_WORDS", held)
+        rows = class_ngrams.score_texts(docs, F.col("doc_id") < len(texts) - 2).orderBy("doc_id").collect()
+        found.append([r.score for r in rows])
+        assert rows[-2].base_score == pytest.approx(rows[-1].base_score)
+        assert rows[-2].score > rows[-1].score + 3
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     lengths = [5, 0, 0, 17, 1, 40, 3]
     ids = [list(range(1, n + 1)) for n in lengths]
