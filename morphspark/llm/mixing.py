@@ -140,18 +140,21 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, all columns kept.
 
     A document that is taken in part is cut to the words taken. Each pass over
-    a source gives a document at most one row.
+    a source gives a document at most one row. Rows, and so the files written
+    from them, come in order of the schedule.
     """
     stored = materialise(docs.select(F.monotonically_increasing_id().alias("row"),
                                      word_count(F.col("text")).alias("size"),
                                      F.struct("*").alias("doc")), "mix-input")
     pieces = mix(stored.select("row", "doc.doc_id", "doc.source", "size"), **options)[1]
-    taken = pieces.groupBy("row", "pass").agg(F.min("start").cast("int").alias("start"),
+    taken = pieces.groupBy("row", "pass").agg(F.min("slot").alias("slot"),
+                                              F.min("start").cast("int").alias("start"),
                                               F.sum("taken").cast("int").alias("taken"))
     words = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     text = F.when(F.col("taken") == F.col("size"), F.col("doc.text")).otherwise(
         F.array_join(F.slice(words, F.col("start") + 1, F.col("taken")), ""))
-    return (stored.join(taken, "row").withColumn("doc", F.col("doc").withField("text", text))
+    return (stored.join(taken, "row").orderBy("slot", "row")
+            .withColumn("doc", F.col("doc").withField("text", text))
             .select("doc.*"))
 
 

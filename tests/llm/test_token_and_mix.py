@@ -89,6 +89,19 @@ def test_mixed_documents(spark, docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_follow_the_schedule(spark, tmp_path):
+    rows = [(i, "ab"[i % 2], "word " * 6) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(1)
+    sized = docs.select(F.col("doc_id").alias("row"), "doc_id", "source", F.lit(6).cast("long").alias("size"))
+    slots = {}
+    for r in mixing.mix(sized, block_words=12)[1].collect():
+        slots[r.row, r["pass"]] = min(r.slot, slots.get((r.row, r["pass"]), r.slot))
+    expected = [row for _, row in sorted((slot, row) for (row, _), slot in slots.items())]
+    mixing.mix_documents(docs, block_words=12).write.parquet(str(tmp_path / "mixed"))
+    files = sorted((tmp_path / "mixed").glob("*.parquet"))
+    assert [r.doc_id for f in files for r in spark.read.parquet(str(f)).collect()] == expected
+
+
 def test_shards_balance_and_keep_copies_together(spark, docs):
     rows = sharding.shard_documents(docs, 3).collect()
     assert len(rows) == len(TEXTS)
