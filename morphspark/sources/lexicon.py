@@ -29,9 +29,6 @@ from morphspark.functions.text import code_point_chars, code_point_value, segmen
 DEFAULT_CLASS = "DEFAULT"
 KANJI_CLASS = "KANJI"
 
-# Class codes are written as single characters.
-MAX_CLASSES = 150
-
 
 @dataclass
 class Lexicon:
@@ -111,8 +108,6 @@ class CompiledLexicon:
         spark = lex.words.sparkSession
         class_rows = lex.char_classes.distinct().collect()
         names = sorted({r["char_class"] for r in class_rows} | {DEFAULT_CLASS})
-        if len(names) > MAX_CLASSES:
-            raise ValueError(f"more than {MAX_CLASSES} character classes")
         code = {n: i for i, n in enumerate(names)}
         invoke = [False] * len(names)
         grouped = [True] * len(names)
@@ -176,6 +171,11 @@ class CompiledLexicon:
             return F.lit(self.default_code)
         return node(0, len(self.ranges) - 1)
 
+    def class_letter(self, class_code: Column) -> Column:
+        """A character that stands for the class alone; surrogates are left out."""
+        letters = [chr(c + 65 if c + 65 < 0xD800 else c + 65 + 0x800) for c in range(len(self.class_names))]
+        return F.element_at(F.array(*map(F.lit, letters)), class_code + 1)
+
     def search_penalty(self, length: Column, all_kanji: Column) -> Column:
         """Extra SEARCH-mode cost of a candidate of ``length`` code points."""
         return (F.when((length > KANJI_PENALTY_MIN) & all_kanji,

@@ -4,6 +4,7 @@ import pytest
 
 from exhaustive import Dictionary, path_cost, tokenize as exhaustive_tokenize
 from fixture_lexicon import CHAR_CLASSES, CONNECTIONS, EXPECTED, UNKNOWN, WORDS, fixture_lexicon
+from morphspark.operators.lattice import text_chars
 from morphspark.operators.tokenize import Mode, explode_tokens, tokenize, tokenize_modes
 
 
@@ -33,6 +34,18 @@ def test_expected_tokens(spark, lexicon, dictionary, text, mode, surfaces, cost)
     assert got == exhaustive_tokenize(text, dictionary, mode)
 
 
+def test_dictionary_with_many_character_classes(spark):
+    lex = fixture_lexicon(spark)
+    names = [(f"X{i:03}", 0x1000 + i) for i in range(300)]
+    lex.char_classes = lex.char_classes.union(spark.createDataFrame(
+        [(k, c, c, False, True) for k, c in names], lex.char_classes.schema))
+    lex.unknown = lex.unknown.union(spark.createDataFrame(
+        [(1000 + c, k, 1, 1, 9000, "x") for k, c in names], lex.unknown.schema))
+    text = "".join(chr(names[i][1]) for i in (3, 3, 259, 259, 299))
+    row = text_chars(spark.createDataFrame([(text,)], "text string"), lex.compile()).first()
+    assert row.run_left == [2, 1, 2, 1, 1]
+
+
 def test_reference_sentence_has_twelve_tokens(spark, lexicon):
     got = run(spark, lexicon, ["吾輩わがはいは猫である。名前はまだ無い。"], "NORMAL")[0]
     assert len(got) == 12
