@@ -135,9 +135,14 @@ def prove(rows: DataFrame, group: str, order: list[str], leaf: str = "leaf", fan
     Each value of ``group`` has a tree, whose leaves come in order of ``order``
     and then of the digest. The trees' roots are the leaves of one more tree, in
     order of ``group``, null first. Repeated rows are leaves of their own; a null
-    in ``order`` comes first. Without rows there is no root.
+    in ``order`` comes first. Without rows there is no root. All other columns
+    stay, but those with the three new names.
     """
-    leaves = materialise(ranked_leaves(rows.withColumn("digest", F.col(leaf)), group, [*order, "digest"]), "leaves")
+    kept = [c for c in rows.columns if c not in ("subroot", "root", "steps")]
+    keys = [f"by{i}" for i in range(len(order))]
+    named = rows.select(F.struct(*[F.col(c) for c in kept]).alias("row"), F.col(group).alias("group"),
+                        *[F.col(c).alias(k) for c, k in zip(order, keys)], F.col(leaf).alias("digest"))
+    leaves = materialise(ranked_leaves(named, "group", [*keys, "digest"]).drop("group", *keys), "leaves")
     levels, tops = build_levels(leaves, fanout)
     subroots = materialise(ranked_leaves(
         tops.select(F.lit(0).alias("all"), F.col("tree").alias("of"), "digest"), "all", ["of"]), "subroots")
@@ -146,7 +151,7 @@ def prove(rows: DataFrame, group: str, order: list[str], leaf: str = "leaf", fan
         "tree", F.array().cast(_NO_STEPS).alias("steps"), F.col("digest").alias("root")), fanout)
     above = materialise(above.select(F.col("of").alias("tree"), "steps", "root", F.col("digest").alias("subroot")),
                         "above")
-    return attach_ancestors(leaves, levels, above, fanout).drop("tree", "low", "high", "size", "digest")
+    return attach_ancestors(leaves, levels, above, fanout).select("row.*", "subroot", "root", "steps")
 
 
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
