@@ -109,22 +109,22 @@ def solve_texts(texts: DataFrame, lexicon: "Lexicon | CompiledLexicon",
     return solved.select("th", "chars", *picked)
 
 
-def path_tokens(path: Column, chars: Column, mode: "str | Mode") -> Column:
+def path_tokens(path: Column, chars: Column, mode: "str | Mode", lex: CompiledLexicon) -> Column:
     """array<token>: surface, part of speech and base form of each chosen
     candidate; in EXTENDED mode an unknown word becomes one token per code point."""
     mode = Mode.parse(mode)
 
     def whole(t: Column) -> Column:
-        return F.struct(F.array_join(F.slice(chars, t["start"] + 1, t["len"]), "").alias("surface_form"),
-                        t["part_of_speech"].alias("part_of_speech"),
-                        t["base_form"].alias("base_form"))
+        surface = F.array_join(F.slice(chars, t["start"] + 1, t["len"]), "")
+        return F.struct(surface.alias("surface_form"), lex.part_of_speech(t["pos"]).alias("part_of_speech"),
+                        F.when(t["as_written"], surface).otherwise(t["base_form"]).alias("base_form"))
     if mode is not Mode.EXTENDED:
         return F.transform(path, whole)
 
     def pieces(t: Column) -> Column:
         split = F.transform(F.sequence(F.lit(0), t["len"] - 1), lambda k: F.struct(
             F.element_at(chars, t["start"] + k + 1).alias("surface_form"),
-            t["part_of_speech"].alias("part_of_speech"),
+            lex.part_of_speech(t["pos"]).alias("part_of_speech"),
             F.lit(None).cast("string").alias("base_form")))
         return F.when(t["unknown"], split).otherwise(F.array(whole(t)))
     return F.flatten(F.transform(path, pieces))
@@ -137,9 +137,9 @@ def tokens_column(mode: "str | Mode") -> str:
 def tokens_per_text(texts: DataFrame, lexicon: "Lexicon | CompiledLexicon",
                     modes=Mode.NORMAL) -> DataFrame:
     """th and ``tokens_<mode>`` per requested mode, for ``distinct_texts``."""
-    modes = _mode_list(modes)
-    return solve_texts(texts, lexicon, modes).select(
-        "th", *[path_tokens(F.col(f"path_{_cost_mode(m)}"), F.col("chars"), m).alias(tokens_column(m))
+    modes, lex = _mode_list(modes), _compiled(lexicon)
+    return solve_texts(texts, lex, modes).select(
+        "th", *[path_tokens(F.col(f"path_{_cost_mode(m)}"), F.col("chars"), m, lex).alias(tokens_column(m))
                 for m in modes])
 
 

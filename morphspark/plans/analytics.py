@@ -121,6 +121,79 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC date an instant falls on, whatever the session time zone."""
+    seconds = F.unix_seconds(ts)
+    return F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / 86400).cast("int"))
+
+
+def daily_rising_terms(tokens: DataFrame, time_col: str = "posted_at", top: int = 10,
+                       days: int = 7) -> DataFrame:
+    """day, rank, lemma, occurrences, week_before, growth: each day's fastest rising nouns.
+
+    ``week_before`` counts a lemma over the ``days`` before, days without posts
+    included; ``growth`` compares the day with that average, each count raised by
+    one a day so that new words don't divide by zero. The sums slide over one row
+    for each lemma and day, so a common noun costs as many rows as there are days.
+    """
+    nouns = with_lemma(tokens.where(is_noun(F.col("part_of_speech")))).select(
+        utc_date(F.col(time_col)).alias("day"), "lemma")
+    daily = nouns.groupBy("day", "lemma").agg(F.count(F.lit(1)).alias("occurrences"))
+    before = Window.partitionBy("lemma").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    growth = F.lit(days) * F.col("occurrences") / (F.col("week_before") + days)
+    best = Window.partitionBy("day").orderBy(F.col("growth").desc(), F.col("lemma").asc())
+    return (daily.withColumn("week_before", F.coalesce(F.sum("occurrences").over(before), F.lit(0)))
+            .withColumn("growth", growth).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= top)
+            .select("day", "rank", "lemma", "occurrences", "week_before", "growth"))
+
+
+def compatible_form(text: Column) -> Column:
+    """Unicode normalization form NFKC: half-width, full-width and decomposed characters become one."""
+    def normalized(texts):
+        import unicodedata
+
+        import pyarrow as pa
+        return pa.array([None if t is None else unicodedata.normalize("NFKC", t) for t in texts.to_pylist()],
+                        type=pa.string())
+    return F.arrow_udf(normalized, "string")(text)
+
+
+def spelling_variants(tokens: DataFrame) -> DataFrame:
+    """normal_form, surface_form, occurrences of words written in two or more ways.
+
+    Surfaces that differ only in width, composition or the case of A-Z share a
+    normal form. It is computed once for each distinct surface; symbols are left out.
+    """
+    counts = (tokens.where(~is_symbol(F.col("part_of_speech"))).groupBy("surface_form")
+              .agg(F.count(F.lit(1)).alias("occurrences")))
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    formed = counts.withColumn("normal_form", F.translate(
+        compatible_form(F.col("surface_form")), capitals, capitals.lower()))
+    ways = F.count(F.lit(1)).over(Window.partitionBy("normal_form"))
+    return (formed.withColumn("__ways", ways).where(F.col("__ways") > 1)
+            .select("normal_form", "surface_form", "occurrences"))
+
+
+def segment_lengths(segments: DataFrame, group: str = "channel") -> DataFrame:
+    """``group``, length (code points), segments: how many segments have each length."""
+    return (segments.groupBy(group, F.length("segment").cast("bigint").alias("length"))
+            .agg(F.count(F.lit(1)).alias("segments")))
+
+
+def reading_index(entries: DataFrame, words: DataFrame) -> DataFrame:
+    """reading, post_id, occurrences of dictionary words.
+
+    ``entries`` has a post_id and entry_id for each token, ``words`` the
+    entries' reading and part of speech. Symbols and words without a known
+    reading (``*``) are left out. Tokens are counted by entry before readings
+    are joined.
+    """
+    counts = entries.groupBy("post_id", "entry_id").agg(F.count(F.lit(1)).alias("n"))
+    read = words.where(~is_symbol(F.col("part_of_speech")) & (F.col("reading") != "*")).select("entry_id", "reading")
+    return counts.join(read, "entry_id").groupBy("reading", "post_id").agg(F.sum("n").alias("occurrences"))
+
+
 def hourly_term_counts(tokens: DataFrame, time_col: str = "posted_at") -> DataFrame:
     """hour (UTC, truncated), lemma, occurrences of nouns."""
     return (noun_lemmas_by_hour(tokens, time_col).groupBy("hour", "lemma")

@@ -141,6 +141,31 @@ def approx_token_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.token_count_quantiles(nested_post_tokens(spark, folder, Mode.NORMAL, ["channel"]))
 
 
+# ---- trends, readings and spellings ----------------------------------------------
+
+def daily_rising_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten fastest rising nouns against the week before."""
+    return A.daily_rising_terms(post_tokens(spark, folder, Mode.NORMAL, ["posted_at"]))
+
+
+def reading_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts by the katakana reading of their dictionary words."""
+    words = spark.read.parquet(f"{folder}/lex_words.parquet").select(
+        "entry_id", F.col("pos1").alias("part_of_speech"), "reading")
+    return A.reading_index(seg.chosen_entries(posts(spark, folder), "body", ["post_id"], lexicon(spark, folder),
+                                              Mode.SEARCH), words)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that posts write in several ways."""
+    return A.spelling_variants(post_tokens(spark, folder, Mode.NORMAL, []))
+
+
+def sentence_lengths_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the segments of each channel's posts are."""
+    return A.segment_lengths(seg.split_segments(posts(spark, folder), "body", ["channel"]))
+
+
 # ---- checks across modes -------------------------------------------------------
 
 def mode_differences(spark: SparkSession, folder: str) -> DataFrame:

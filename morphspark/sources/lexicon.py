@@ -64,6 +64,26 @@ class Lexicon:
                 F.col("cost").cast("int"), _part_of_speech(unknown)),
         )
 
+    def with_user_words(self, user_words: DataFrame) -> "Lexicon":
+        """This dictionary and a user's own words; neither table is changed.
+
+        ``user_words`` has surface, left_id, right_id, cost, part_of_speech and,
+        if it isn't the surface, base_form. Its words compete by cost like any
+        others. A word listed twice counts once, and rows without a surface don't
+        count. Entry ids follow those of the dictionary and depend on the word
+        alone.
+        """
+        base = F.col("base_form") if "base_form" in user_words.columns else F.lit(None).cast("string")
+        fields = ["surface", "left_id", "right_id", "cost", "part_of_speech", "base_form"]
+        own = user_words.select(
+            "surface", F.col("left_id").cast("int"), F.col("right_id").cast("int"), F.col("cost").cast("int"),
+            _part_of_speech(user_words), F.coalesce(base, F.col("surface")).alias("base_form"))
+        own = own.where(F.length("surface") > 0).distinct()
+        last = self.words.select("entry_id").union(self.unknown.select("entry_id")).agg(F.max("entry_id")).first()[0]
+        own = own.select((F.lit((last or 0) + 1) + F.shiftright(F.xxhash64(*fields), 2).bitwiseAND(
+            F.lit((1 << 61) - 1))).cast("bigint").alias("entry_id"), *fields)
+        return Lexicon(self.words.unionByName(own), self.connections, self.char_classes, self.unknown)
+
     def compile(self) -> "CompiledLexicon":
         if self._compiled is None:
             self._compiled = CompiledLexicon.build(self)
@@ -93,10 +113,12 @@ class CompiledLexicon:
     ranges: list[tuple[int, int, int]]   # (first, last, class code), sorted, disjoint
     invoke: list[bool]
     grouped: list[bool]
-    templates: list[list[tuple]]         # per class: (entry_id, left, right, cost, pos)
+    templates: list[list[tuple]]         # per class: (entry_id, left, right, cost, pos code)
+    parts_of_speech: list[str]           # index = pos code
     kanji_code: int
     default_code: int
-    word_lengths: list[int]
+    word_lengths: list[int]              # lengths looked up; longer words by their first code points
+    longest: int
     matrix_shape: tuple[int, int]
     matrix: object                       # broadcast numpy int32 [right_id, left_id]
     words_rows: int
@@ -124,13 +146,16 @@ class CompiledLexicon:
                 raise ValueError(f"character class ranges overlap: {f1}-{l1} and {f2}-{l2}")
 
         tmpl_rows = lex.unknown.collect()
+        parts_of_speech = [r[0] for r in lex.words.select("part_of_speech").union(
+            lex.unknown.select("part_of_speech")).distinct().dropna().orderBy("part_of_speech").collect()]
+        pos_code = {p: i for i, p in enumerate(parts_of_speech)}
         templates: list[list[tuple]] = [[] for _ in names]
         for r in sorted(tmpl_rows, key=lambda r: r["entry_id"]):
             if r["char_class"] not in code:
                 continue
             templates[code[r["char_class"]]].append(
                 (int(r["entry_id"]), int(r["left_id"]), int(r["right_id"]), int(r["cost"]),
-                 r["part_of_speech"]))
+                 pos_code.get(r["part_of_speech"])))
         used = {c for (_, _, c) in ranges} | {code[DEFAULT_CLASS]}
         missing = [names[c] for c in sorted(used) if not templates[c]]
         if missing:
@@ -150,9 +175,10 @@ class CompiledLexicon:
         matrix[conn["right_id"].to_numpy(), conn["left_id"].to_numpy()] = conn["cost"].to_numpy()
         matrix_bc = spark.sparkContext.broadcast(matrix)
 
-        lengths = sorted(int(x) for x in stats["lengths"] if x and x > 0)
-        compiled = cls(names, ranges, invoke, grouped, templates, code.get(KANJI_CLASS, -1),
-                       code[DEFAULT_CLASS], lengths, (size, size), matrix_bc,
+        found = [int(x) for x in stats["lengths"] if x and x > 0]
+        lengths = sorted({min(x, PREFIX) for x in found})
+        compiled = cls(names, ranges, invoke, grouped, templates, parts_of_speech, code.get(KANJI_CLASS, -1),
+                       code[DEFAULT_CLASS], lengths, max(found, default=0), (size, size), matrix_bc,
                        int(stats["rows"]), None, lex)
         compiled.words_join = compiled._words_join()
         return compiled
@@ -193,24 +219,40 @@ class CompiledLexicon:
             per_class.append(F.array(*[
                 F.struct(F.lit(e).cast("bigint").alias("entry_id"), F.lit(lf).alias("left_id"),
                          F.lit(rt).alias("right_id"), F.lit(c).alias("cost"),
-                         F.lit(p).cast("string").alias("part_of_speech"))
+                         F.lit(p).cast("int").alias("pos"))
                 for (e, lf, rt, c, p) in ts]) if ts else
                 F.array().cast("array<struct<entry_id:bigint,left_id:int,right_id:int,"
-                               "cost:int,part_of_speech:string>>"))
+                               "cost:int,pos:int>>"))
         return F.element_at(F.array(*per_class), class_code + 1)
 
+    def part_of_speech(self, pos: Column) -> Column:
+        """The part of speech that a code stands for."""
+        return F.element_at(F.array(*[F.lit(p).cast("string") for p in self.parts_of_speech]), pos + 1)
+
     def _words_join(self) -> DataFrame:
-        """The word list keyed by surface, with each entry's SEARCH penalty.
-        A word with a segment's end inside can never match and is left out."""
+        """The word list keyed by its first code points, with each entry's SEARCH penalty.
+
+        ``whole`` is the surface of a word longer than the key, which is then
+        only a beginning. ``base_form`` is left out where it equals the surface
+        (``as_written``). A word with a segment's end inside can never match and
+        is left out."""
         words = self.source.words.where(F.size(segments(F.col("surface"))) == 1)
+        names = F.array(*[F.lit(p) for p in self.parts_of_speech]).cast("array<string>")
         chars = code_point_chars(F.col("surface"))
         all_kanji = F.forall(chars, lambda ch: self.class_code(code_point_value(ch)) == self.kanji_code)
-        out = words.select(
-            F.col("surface").alias("gram"), "entry_id", "left_id", "right_id", "cost",
+        as_written = F.col("base_form").eqNullSafe(F.col("surface"))
+        return words.select(
+            F.substring("surface", 1, PREFIX).alias("gram"),
+            F.when(F.length("surface") > PREFIX, F.col("surface")).alias("whole"),
+            F.length("surface").alias("len"), "entry_id", "left_id", "right_id", "cost",
             self.search_penalty(F.length("surface"), all_kanji).cast("int").alias("penalty"),
-            "part_of_speech", "base_form")
-        return out
+            (F.array_position(names, F.col("part_of_speech")) - 1).cast("int").alias("pos"),
+            F.when(~as_written, F.col("base_form")).alias("base_form"), as_written.alias("as_written"))
+
 
+# Code points by which words are looked up. Longer words, such as the phrases of a
+# user dictionary, are found by their beginning and then compared as a whole.
+PREFIX = 3
 
 # SEARCH mode splits long compounds by making long candidates dearer: a
 # candidate of n code points costs 3000 x (n - 2) more when n > 2 and every

@@ -179,3 +179,39 @@ def write_table(spark: SparkSession, df: DataFrame, destination: Table, staging_
     else:
         staged.write.mode("append").format(destination.fmt).save(destination.path)
     remove_path(spark, staging)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, destination: Table, column: str,
+                       values: list[str]) -> None:
+    """Replace the partitions ``column=value`` of a folder with the rows of ``df``.
+
+    The rows are computed completely beside the partitions, in a folder that
+    readers don't see, and then moved into place one partition at a time. If
+    computing or moving fails, every partition is as it was. A value without rows
+    loses its partition; other partitions' files aren't touched. Replaced files
+    stay in a hidden folder of the destination, ``_replaced_`` and the run.
+    """
+    run = uuid.uuid4().hex
+    place = destination.path.rstrip("/")
+    new, old = f"{place}/_new_{run}", f"{place}/_replaced_{run}"
+    moved: list[tuple[str, str]] = []
+
+    def move(source: str, target: str) -> None:
+        _hadoop_path(spark, target)[0].mkdirs(_hadoop_path(spark, target.rsplit("/", 1)[0])[1])
+        _rename(spark, "path", source, target)
+        moved.append((source, target))
+
+    try:
+        df.hint("rebalance", column).write.partitionBy(column).format(destination.fmt).save(new)
+        for value in values:
+            part = f"{column}={value}"
+            if path_exists(spark, f"{place}/{part}"):
+                move(f"{place}/{part}", f"{old}/{part}")
+            if path_exists(spark, f"{new}/{part}"):
+                move(f"{new}/{part}", f"{place}/{part}")
+    except Exception:
+        for source, target in reversed(moved):
+            _rename(spark, "path", target, source)
+        raise
+    finally:
+        remove_path(spark, new)

@@ -16,12 +16,14 @@ were committed) together with writes that are idempotent per batch id:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from morphspark.plans import analytics as A
-from morphspark.plans.job import CheckedOptions, prepare_output
+from morphspark.plans.job import CheckedOptions, JobResult, prepare_output
 from morphspark.plans.merge import empty_state, merge_latest
 from morphspark.operators.tokenize import Mode, explode_tokens, tokenize
 from morphspark.sources.lexicon import CompiledLexicon, Lexicon
@@ -38,12 +40,21 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 
 def tokenize_stream(stream: DataFrame, options: CheckedOptions, text_column: str,
                     lexicon: "Lexicon | CompiledLexicon", destination: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    report: "Callable[[int, JobResult], None] | None" = None) -> StreamingQuery:
     """Append each batch's tokenized rows to ``destination`` (a Parquet
-    folder with one ``batch=<id>`` folder per micro-batch)."""
+    folder with one ``batch=<id>`` folder per micro-batch).
+
+    ``report`` gets each batch's id with its rows written and the rows dropped
+    for a NULL text. A batch that is replayed after a stop reports again under
+    the same id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = prepare_output(batch, options, text_column, lexicon)
+        observation = Observation(f"tokenize_batch_{batch_id}")
+        out = prepare_output(batch, options, text_column, lexicon, observation)
         out.write.mode("overwrite").parquet(f"{destination}/batch={batch_id}")
+        if report:
+            counts = observation.get
+            report(batch_id, JobResult(int(counts.get("rows_written", 0)), int(counts.get("null_text_rows", 0))))
     return _start(stream, handle, checkpoint, available_now, "tokenize_stream")
 
 
