@@ -94,8 +94,13 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return A.inverted_index(post_tokens(spark, folder, Mode.SEARCH, ["post_id"]))
 
 
+def latest_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """post_id, revision, body of each post's latest revision, if it has a body."""
+    return A.latest_versions(posts(spark, folder).select("post_id", "revision", "body"))
+
+
 def tfidf_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    latest = A.latest_versions(posts(spark, folder).select("post_id", "revision", "body"))
+    latest = latest_posts(spark, folder)
     corpus_size = latest.count()
     nested = tokenize(latest, "body", lexicon(spark, folder), Mode.NORMAL, "token", ["post_id"])
     return A.tfidf_top_terms(explode_tokens(nested, "token", ["post_id"]), corpus_size)
