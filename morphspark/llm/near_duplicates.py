@@ -189,10 +189,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("keep"))
-    named = docs.join(kept, F.col("doc_id") == F.col("keep"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates, with all its columns.
+
+    Rows are compared by a number of their own, so those that repeat an id, or
+    have none, stay unless their texts are near-duplicates too.
+    """
+    numbered = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    kept = near_duplicates(numbered, percent, "__row").where("kept").select(F.col("doc_id").alias("__kept"))
+    return numbered.join(kept, F.col("__row") == F.col("__kept"), "left_semi").drop("__row")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,13 +245,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
                                            (F.col("at.last") - F.col("at.first")).alias("high"))
     found = materialise(found.union(copied).withColumnsRenamed({"anchor": "a", "region": "r"}), "repeats")
     spans = (places.join(found, (F.col("anchor") == F.col("a")) & (F.col("region") == F.col("r")))
-             .groupBy(F.col("__key").alias("key")).agg(F.collect_list(F.struct(
+             .groupBy(F.col("__key").alias("__covers")).agg(F.collect_list(F.struct(
                  (F.col("first") + F.col("low")).alias("low"),
                  (F.col("first") + F.col("high") + length).alias("high"))).alias("__spans")))
     removed = F.arrow_udf(_remover, "n_removed long, n_spans long, kept binary")
-    return (keyed.join(spans, F.col("__key") == F.col("key"), "left")
+    return (keyed.join(spans, F.col("__key") == F.col("__covers"), "left")
             .withColumn("repeats", removed(F.col(text_column).cast("binary"), F.col("__spans")))
-            .drop("__key", "key", "__spans"))
+            .drop("__key", "__covers", "__spans"))
 
 
 def _readable(kept: pa.Array) -> pa.Array:
@@ -265,8 +265,10 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     without text stays as an empty one.
     """
     text = F.arrow_udf(_readable, "string")(F.col("repeats.kept"))
-    return (remove_repeats(docs, length).withColumn("__text", text)
-            .select(*[F.col("__text" if c == "text" else c).alias(c) for c in docs.columns]))
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("__others"))
+    return remove_repeats(packed, length).withColumn("__text", text).select(
+        *[(F.col("__text") if c == "text" else F.col("__others")[c]).alias(c) for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
