@@ -16,6 +16,10 @@ from morphspark.llm.near_duplicates import drop_near_duplicates
 from morphspark.llm.repeated_passages import drop_repeats
 
 
+#: Bytes of the shortest passage that is cut when it repeats, about fifty words.
+REPEATED_BYTES = 250
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with the text."""
     return docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -36,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur more than once in what is left."""
     bound_batches(spark)
-    return _recounted(drop_repeats(docs))
+    return _recounted(drop_repeats(docs, REPEATED_BYTES))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
