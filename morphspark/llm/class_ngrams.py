@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from morphspark.llm.frames import materialise, table
+from morphspark.session import new_work_dir
+from morphspark.sources.tables import remove_path
 
 #: Stands for the end of a text. It holds a space, so it is no word.
 END = b" "
@@ -35,9 +37,8 @@ HELD_WORDS = 150_000
 WORD_UNITS, ENDING_UNITS = 800, 224
 UNITS = WORD_UNITS + ENDING_UNITS
 CLASSES = 48
-_SWEEPS = 12
-#: Most rounds in which the other words move, and the growth of the likelihood that is worth another.
-_ROUNDS, _LEAST_GROWTH = 4, 0.002
+#: Growth of the likelihood that is worth another round in which the other words move.
+_LEAST_GROWTH = 0.002
 #: Weight of a class's overall share in its transitions, in counts.
 _PRIOR = 20.0
 #: Distinct words that a task gathers before it passes their counts on.
@@ -126,7 +127,7 @@ def _information(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = _SWEEPS) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """A class for each unit, by the exchange algorithm.
 
     ``pairs[u, v]`` counts unit v right after u. Units start spread by
@@ -141,7 +142,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = _SWEEPS) -
     member = np.zeros((units, classes))
     member[np.arange(units), of] = 1
     table_ = member.T @ pairs @ member
-    for _ in range(sweeps):
+    while True:
         moved = 0
         for u in order.tolist():
             own, old = pairs[u, u], of[u]
@@ -181,8 +182,8 @@ def _summed(word: np.ndarray, code: np.ndarray, n: np.ndarray) -> tuple:
     return word[first], code[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def _count_neighbours(model):
-    """How often each word outside the most frequent ones has each neighbour.
+def _count_rare_neighbours(model):
+    """How often each word outside the most frequent ones has each neighbour that tasks don't hold.
 
     ``near`` is twice the neighbour's id, plus one if it comes before the word.
     """
@@ -195,7 +196,7 @@ def _count_neighbours(model):
         def flush() -> pa.RecordBatch:
             joined = np.concatenate(chain)
             left, right = joined[:-1], joined[1:]
-            a, b = left >= CLASSES, right >= CLASSES
+            a, b = (left >= CLASSES) & (right >= _HASHED), (right >= CLASSES) & (left >= _HASHED)
             near = np.concatenate([right[a] * 2, left[b] * 2 + 1])
             word, near, n = _summed(np.concatenate([left[a], right[b]]), near, np.ones(len(near), np.int64))
             return pa.RecordBatch.from_arrays([pa.array(word), pa.array(near), pa.array(n)],
@@ -232,39 +233,71 @@ def _vocabulary(model):
     return vocabulary
 
 
-def _by_class(classes):
-    """Neighbours summed by class: one row for each word in a stretch of rows."""
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, size = [], 0
+def _vectors(word: np.ndarray, code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row for each word, with its codes and their counts."""
+    first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][:len(word)])
+    offsets = pa.array(np.r_[first, len(word)].astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(word[first]), pa.ListArray.from_arrays(offsets, pa.array(code.astype(np.int16))),
+         pa.ListArray.from_arrays(offsets, pa.array(n.astype(np.int32)))], ["word", "codes", "counts"])
 
-        def flush() -> pa.RecordBatch:
-            word, near, n = (np.concatenate(c) for c in zip(*gathered))
-            other = near >> 1
-            start = np.where(near & 1 == 0, 0, np.where(other < CLASSES, _BEFORE, _BEFORE_OTHER))
-            word, code, n = _summed(word, start + classes.value[other], n)
-            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            offsets = pa.array(np.r_[first, len(word)].astype(np.int32))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(word[first]), pa.ListArray.from_arrays(offsets, pa.array(code.astype(np.int16))),
-                 pa.ListArray.from_arrays(offsets, pa.array(n))], ["word", "codes", "counts"])
+
+_VECTORS = "word long, codes array<short>, counts array<int>"
+
+
+def _held_neighbours(model):
+    """The classes of each word's neighbours, counted while reading the texts.
+
+    Neighbours that tasks don't hold are left out.
+    """
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, classes = model.value
+        ids = np.arange(len(held.counts)) + CLASSES
+        chain, rare, size = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            places, ids_of = np.concatenate(chain), np.concatenate(rare)
+            found = np.where(places < 0, -1, classes[places])
+            words, codes = [], []
+            for word, near, after in ((slice(None, -1), slice(1, None), True), (slice(1, None), slice(None, -1), False)):
+                at = np.flatnonzero(((places[word] < 0) | (places[word] >= WORD_UNITS)) & (places[near] >= 0))
+                start = 0 if after else np.where(places[near][at] < WORD_UNITS, _BEFORE, _BEFORE_OTHER)
+                words.append(ids_of[word][at])
+                codes.append(start + found[near][at])
+            word, code = np.concatenate(words), np.concatenate(codes)
+            few = word >= _HASHED
+            pairs, n = np.unique(word[~few] << 8 | code[~few], return_counts=True)
+            yield _vectors(pairs >> 8, pairs & 255, n)
+            yield _vectors(*_summed(word[few], code[few], np.ones(int(few.sum()), np.int64)))
 
         for batch in batches:
-            if batch.num_rows:
-                gathered.append([c.to_numpy() for c in batch.columns])
-                size += batch.num_rows
-            if size >= _SUMMED:
-                yield flush()
-                gathered, size = [], 0
-        if gathered:
-            yield flush()
+            for text in batch.column(0):
+                places, _, others = held.find(tokens_of(text.as_py()))
+                found = ids[places]
+                if others:
+                    found[places < 0] = [hashed_id(word) for word in others]
+                chain.append(places)
+                rare.append(found)
+                size += len(places)
+                if size >= _SUMMED:
+                    yield from flush()
+                    chain, rare, size = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
+        yield from flush()
     return vectors
 
 
+def _rare_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of word, code and count as one row for each word in a stretch of rows."""
+    for batch in batches:
+        if batch.num_rows:
+            yield _vectors(*_summed(*(c.to_numpy().astype(np.int64) for c in batch.columns)))
+
+
 def _entries(batch: pa.RecordBatch) -> tuple:
     """Row, code and count of each neighbour class, and each row's own class."""
     codes, counts = batch.column(1), batch.column(2)
     row = np.repeat(np.arange(len(codes)), np.diff(codes.offsets.to_numpy()))
-    code, n = codes.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy()
+    code, n = codes.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy().astype(np.int64)
     own = np.zeros(len(codes), dtype=np.int64)
     mark = code >= _OWN
     own[row[mark]] = code[mark] - _OWN
@@ -333,31 +366,28 @@ def place_words(learned: DataFrame, words: DataFrame, held: HeldWords, units: np
     model = spark.sparkContext.broadcast((held, of))
     vocabulary = materialise(words.mapInArrow(_vocabulary(model), "id long, word binary, n long, class long"),
                              "vocabulary")
-    near = materialise(learned.mapInArrow(_count_neighbours(model), "word long, near long, n long"),
-                       "neighbours")
+    near = materialise(learned.mapInArrow(_count_rare_neighbours(model), "word long, near long, n long")
+                       .groupBy("word", "near").agg(F.sum("n").alias("n")), "rare-neighbours")
     top = min(WORD_UNITS, len(held.counts))
     member = np.eye(CLASSES)[of[:top]]
     fixed = member.T @ units[:top, :top] @ member
     fixed_words = member[held.counts[:top] > 0].sum(axis=0)
     placed, best = vocabulary.select(F.col("id").alias("word"), "class"), None
-    for turn in range(_ROUNDS + 1):
+    while True:
         classes = of[held.units]
         found = placed.where(F.col("word") < _HASHED).toPandas()
         classes[found["word"].to_numpy(dtype=np.int64) - CLASSES] = found["class"]
-        # Neighbours that tasks don't hold come with their class, behind the held words.
-        own = np.arange(CLASSES)
-        known = spark.sparkContext.broadcast(np.concatenate([own, classes, own]))
+        known = spark.sparkContext.broadcast((held, classes))
         rare = placed.where(F.col("word") >= _HASHED).select(F.col("word").alias("id"), "class")
-        other = (F.col("class") + CLASSES + len(classes)) * 2 + F.col("near") % 2
-        joined = (near.where(F.col("near") >= 2 * _HASHED)
-                  .join(rare, F.shiftright("near", 1) == F.col("id")).select("word", other.alias("near"), "n"))
-        vectors = (near.where(F.col("near") < 2 * _HASHED).union(joined)
-                   .mapInArrow(_by_class(known), "word long, codes array<short>, counts array<long>")
-                   .union(placed.select("word", F.array((F.col("class") + _OWN).cast("short")),
-                                        F.array(F.lit(1).cast("long")))))
-        vectors = materialise(vectors.groupBy("word").agg(
-            F.flatten(F.collect_list("codes")).alias("codes"),
-            F.flatten(F.collect_list("counts")).alias("counts")), "class-neighbours")
+        code = F.when(F.col("near") % 2 == 0, F.col("class")).otherwise(F.col("class") + _BEFORE_OTHER)
+        joined = near.join(rare, F.shiftright("near", 1) == F.col("id")).select("word", code.alias("code"), "n")
+        vectors = (learned.mapInArrow(_held_neighbours(known), _VECTORS)
+                   .union(joined.mapInArrow(_rare_classes, _VECTORS))
+                   .union(placed.select("word", F.array((F.col("class") + _OWN).cast("short")), F.array(F.lit(1)))))
+        place = new_work_dir(spark, "class-neighbours")
+        vectors.groupBy("word").agg(F.flatten(F.collect_list("codes")).alias("codes"),
+                                    F.flatten(F.collect_list("counts")).alias("counts")).write.parquet(place)
+        vectors = spark.read.schema(_VECTORS).parquet(place)
         sums = (vectors.mapInArrow(_count_classes, "pair long, n double")
                 .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
         total = np.zeros(CLASSES * (CLASSES + 1))
@@ -366,9 +396,13 @@ def place_words(learned: DataFrame, words: DataFrame, held: HeldWords, units: np
         value, before = _likelihood(pairs), best and best[0]
         if best is None or value > before:
             best = value, classes, placed, pairs, fixed_words + total[CLASSES ** 2:]
-        if turn == _ROUNDS or before is not None and value - before <= _LEAST_GROWTH * abs(before):
+        settled = before is not None and value - before <= _LEAST_GROWTH * abs(before)
+        if not settled:
+            placed = materialise(vectors.mapInArrow(_move_words(pairs), "word long, class long"), "placed")
+        # Each round's counts are large, and no later round reads them.
+        remove_path(spark, place)
+        if settled:
             break
-        placed = materialise(vectors.mapInArrow(_move_words(pairs), "word long, class long"), "placed")
     _, classes, placed, pairs, sizes = best
     rare = placed.where(F.col("word") >= _HASHED).select(F.col("word").alias("at"), F.col("class").alias("of"))
     others = vocabulary.join(rare, F.col("id") == F.col("at")).select("word", "n", F.col("of").alias("class"))

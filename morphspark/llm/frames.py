@@ -14,8 +14,13 @@ BUCKETS = 1024
 
 
 def bound_batches(spark: SparkSession) -> SparkSession:
-    """Limit what one Arrow batch holds by bytes, not by rows alone."""
+    """Limit what one Arrow batch holds by bytes, not by rows alone.
+
+    Shuffle files go as soon as the query that wrote them ends; what later steps
+    need is in work tables.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return spark
 
 
