@@ -29,9 +29,9 @@ _GAPS[list(b" \t")] = True
 #: Words whose fingerprints are computed at a time.
 _SLICE = 1 << 16
 #: Fingerprints that a task gathers before it passes their counts on.
-_GATHERED = 1 << 22
+_GATHERED = 1 << 21
 #: Bytes of text for each part, and the most parts, as a power of two.
-_PART_BYTES, _MOST_PARTS = 16 << 20, 17
+_PART_BYTES, _MOST_PARTS = 8 << 20, 17
 #: Leading bits of a fingerprint that say whether it survived. The bitmap takes 2 ** 28 bits, or 32 MB, at any size.
 _BITMAP = 28
 

@@ -51,12 +51,17 @@ def test_near_duplicate_groups(spark):
         assert [rows[i].component_id for i in range(len(texts))] == expected
         assert all(rows[i].n_shingles == len(s) and rows[i].kept == (expected[i] == i)
                    for i, s in enumerate(sets))
-    again = docs.union(docs).union(spark.createDataFrame([(None, texts[-1], "x")], docs.schema))
+    # Repeated rows and one without an id are compared like all others; those without words all stay.
+    worded = next(i for i, found in enumerate(sets) if found)
+    again = docs.union(docs).union(spark.createDataFrame([(None, texts[worded], "x")], docs.schema))
     kept = near_duplicates.drop_near_duplicates(again)
-    assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 1
-    assert kept.count() == len(set(_roots(len(texts), [
+    roots = _roots(len(texts), [
         (i, j) for i in range(len(texts)) for j in range(i) if sets[i] and sets[j]
-        and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]))) + 1
+        and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])])
+    wordless = [i for i, found in enumerate(sets) if not found]
+    assert wordless and kept.columns == docs.columns
+    found = sorted(roots[worded if r.doc_id is None else r.doc_id] for r in kept.collect())
+    assert found == sorted([*{r for i, r in enumerate(roots) if sets[i]}, *wordless, *wordless])
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
