@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from morphspark.session import new_work_dir
+from morphspark.sources.tables import remove_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of text that one Arrow batch hands to Python, so that long texts don't pile up there.
 BATCH_BYTES = 4 << 20
 #: Buckets into which a group's rows are dealt before they are numbered.
 BUCKETS = 1024
+#: Folders of the tables that this process has written.
+_FOLDERS: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def bound_batches(spark: SparkSession) -> SparkSession:
@@ -38,7 +43,14 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     spark = bound_batches(frame.sparkSession)
     path = new_work_dir(spark, label)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    out = spark.read.schema(frame.schema).parquet(path)
+    _FOLDERS[out] = path
+    return out
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a table that ``materialise`` has returned, once nothing reads it any more."""
+    remove_path(stored.sparkSession, _FOLDERS.pop(stored))
 
 
 def running_start(frame: DataFrame, group: list[str], order: list[str], size: Column,

@@ -191,12 +191,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
-    Rows are compared by a number of their own, so those that repeat an id, or
-    have none, stay unless their texts are near-duplicates too.
+    Rows are told apart by id and text together, so those that repeat an id, or
+    have none, stay unless their texts are near-duplicates too. A row that
+    repeats both stays once.
     """
-    numbered = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    kept = near_duplicates(numbered, percent, "__row").where("kept").select(F.col("doc_id").alias("__kept"))
-    return numbered.join(kept, F.col("__row") == F.col("__kept"), "left_semi").drop("__row")
+    keyed = docs.withColumns({"__row": F.xxhash64("doc_id", "text"), "__digest": F.md5("text")})
+    kept = near_duplicates(keyed, percent, "__row").where("kept").select(F.col("doc_id").alias("__kept"))
+    # Rows of one key are in one place already, and the digest keeps apart any that share it by chance.
+    return (keyed.join(kept, F.col("__row") == F.col("__kept"), "left_semi")
+            .dropDuplicates(["__row", "doc_id", "__digest"]).drop("__row", "__digest"))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

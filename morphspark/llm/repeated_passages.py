@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from morphspark.llm.fingerprints import gram_hashes, gram_hashes_at, mix, span_hashes
-from morphspark.llm.frames import materialise, table
+from morphspark.llm.frames import discard, materialise, table
 
 #: Bytes of the shortest passage that counts as a repeat.
 LENGTH = 400
@@ -244,6 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
     copied = regions.where("n > 1").select("anchor", "region", F.lit(0).cast("long").alias("low"),
                                            (F.col("at.last") - F.col("at.first")).alias("high"))
     found = materialise(found.union(copied).withColumnsRenamed({"anchor": "a", "region": "r"}), "repeats")
+    discard(regions)
     spans = (places.join(found, (F.col("anchor") == F.col("a")) & (F.col("region") == F.col("r")))
              .groupBy(F.col("__key").alias("__covers")).agg(F.collect_list(F.struct(
                  (F.col("first") + F.col("low")).alias("low"),

@@ -51,7 +51,7 @@ def test_near_duplicate_groups(spark):
         assert [rows[i].component_id for i in range(len(texts))] == expected
         assert all(rows[i].n_shingles == len(s) and rows[i].kept == (expected[i] == i)
                    for i, s in enumerate(sets))
-    # Repeated rows and one without an id are compared like all others; those without words all stay.
+    # Repeated rows and one without an id are compared like all others; different ones without words stay.
     worded = next(i for i, found in enumerate(sets) if found)
     again = docs.union(docs).union(spark.createDataFrame([(None, texts[worded], "x")], docs.schema))
     kept = near_duplicates.drop_near_duplicates(again)
@@ -61,7 +61,7 @@ def test_near_duplicate_groups(spark):
     wordless = [i for i, found in enumerate(sets) if not found]
     assert wordless and kept.columns == docs.columns
     found = sorted(roots[worded if r.doc_id is None else r.doc_id] for r in kept.collect())
-    assert found == sorted([*{r for i, r in enumerate(roots) if sets[i]}, *wordless, *wordless])
+    assert found == sorted([*{r for i, r in enumerate(roots) if sets[i]}, *wordless])
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
