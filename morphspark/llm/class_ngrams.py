@@ -15,17 +15,16 @@ ending. Counts cover all training text.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from morphspark.llm.frames import materialise, table
+from morphspark.llm.frames import discard, materialise, table
 from morphspark.session import new_work_dir
 from morphspark.sources.tables import remove_path
 
@@ -41,8 +40,6 @@ CLASSES = 48
 _LEAST_GROWTH = 0.002
 #: Weight of a class's overall share in its transitions, in counts.
 _PRIOR = 20.0
-#: Distinct words that a task gathers before it passes their counts on.
-_GATHERED = 400_000
 #: Tokens, or rows of counts, that a task sums up at a time.
 _SUMMED = 1 << 20
 #: Ids of words: classes stand for the most frequent words, then come places of held words, then hashes.
@@ -52,29 +49,22 @@ _HASHED = 1 << 61
 _BEFORE, _BEFORE_OTHER, _OWN = CLASSES, 2 * CLASSES, 3 * CLASSES
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words with A-Z lower-cased, then the end."""
-    words = (text or "").encode().lower().split()
-    words.append(END)
-    return words
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, with A-Z lower-cased, and the number of words in each text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = split.flatten().cast(pa.binary())
+    # White space at either end of a text leaves an empty string there.
+    whole = pc.greater(pc.binary_length(words), 0)
+    text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+    return words.filter(whole), np.bincount(text[whole.to_numpy(zero_copy_only=False)], minlength=len(texts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-
-    def flush() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), type=pa.binary()), pa.array(list(counts.values()), type=pa.int64())],
-            ["word", "n"])
-        counts.clear()
-        return out
-
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(tokens_of(text.as_py()))
-            if len(counts) >= _GATHERED:
-                yield flush()
-    yield flush()
+        counts = words_of(batch.column(0))[0].value_counts()
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([counts.field(0), pa.array([END])]),
+             pa.concat_arrays([counts.field(1), pa.array([batch.num_rows])])], ["word", "n"])
 
 
 def ending_unit(word: bytes) -> int:
@@ -87,36 +77,71 @@ def hashed_id(word: bytes) -> int:
     return _HASHED | int.from_bytes(blake2b(word, digest_size=8).digest()) >> 3
 
 
+def _each(words: pa.Array, number: Callable[[bytes], int]) -> np.ndarray:
+    """A number for each word, worked out once for words that repeat."""
+    found = words.dictionary_encode()
+    numbers = np.fromiter(map(number, found.dictionary.to_pylist()), np.int64, len(found.dictionary))
+    return numbers[found.indices.to_numpy()]
+
+
 class HeldWords:
     """Counts and units of the end and the most frequent words; bounded by ``HELD_WORDS``."""
 
     def __init__(self, words: list[bytes], counts: list[int]):
         if END not in words[:1]:
             words, counts = [END, *words], [0, *counts]
-        self.places = {word: i for i, word in enumerate(words)}
+        self.words = pa.array(words, type=pa.binary())
         self.counts = np.array(counts, dtype=np.int64)
         self.logs = np.log10(self.counts + 0.5)
         self.units = np.array([i if i < WORD_UNITS else ending_unit(word)
                                for i, word in enumerate(words)], dtype=np.int64)
 
-    def find(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Place (-1: not held) and unit of each token, and the tokens not held."""
-        places = np.fromiter(map(self.places.get, tokens, repeat(-1)), np.int64, len(tokens))
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Place of each word (-1: not held), and the words not held."""
+        places = pc.index_in(words, value_set=self.words)
+        return places.fill_null(-1).to_numpy().astype(np.int64), words.filter(places.is_null())
+
+    def units_of(self, places: np.ndarray, others: pa.Array) -> np.ndarray:
         units = self.units[places]
-        missing = np.flatnonzero(places < 0)
-        others = [tokens[i] for i in missing.tolist()]
-        if others:
-            units[missing] = [ending_unit(word) for word in others]
-        return places, units, others
+        units[places < 0] = _each(others, ending_unit)
+        return units
+
+    def ids_of(self, places: np.ndarray, others: pa.Array) -> np.ndarray:
+        ids = places + CLASSES
+        ids[places < 0] = _each(others, hashed_id)
+        return ids
+
+
+_PLACES_TYPE = "places array<int>, others array<binary>"
+
+
+def _placer(model):
+    """Column function: a text's tokens as places of held words, ending with the end, and the words not held."""
+    def place(texts: pa.Array) -> pa.Array:
+        words, sizes = words_of(texts)
+        places, others = model.value.find(words)
+        missing = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[places < 0], minlength=len(sizes))
+        ends = np.cumsum(sizes)
+        return pa.StructArray.from_arrays(
+            [_lists(sizes + 1, pa.array(np.insert(places, ends, 0).astype(np.int32))), _lists(missing, others)],
+            ["places", "others"])
+    return F.arrow_udf(place, _PLACES_TYPE)
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), values)
+
+
+def _placed(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    """The tokens of all texts of a batch in a row. Each text follows an end."""
+    return batch.column("places").flatten().to_numpy().astype(np.int64), batch.column("others").flatten()
 
 
 def _count_pairs(held):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(UNITS * UNITS, dtype=np.int64)
         for batch in batches:
-            units = [held.value.units[:1]]
-            units += [held.value.find(tokens_of(t.as_py()))[1] for t in batch.column(0)]
-            chain = np.concatenate(units)
+            chain = np.r_[held.value.units[:1], held.value.units_of(*_placed(batch))]
             total += np.bincount(chain[:-1] * UNITS + chain[1:], minlength=UNITS * UNITS)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
@@ -189,12 +214,10 @@ def _count_rare_neighbours(model):
     """
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, of = model.value
-        ids = np.arange(len(held.counts)) + CLASSES
-        ids[:WORD_UNITS] = of[:len(ids[:WORD_UNITS])]
-        chain, size = [ids[:1]], 0
+        chain, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            joined = np.concatenate(chain)
+            joined = np.concatenate([np.zeros(1, np.int64), *chain])
             left, right = joined[:-1], joined[1:]
             a, b = (left >= CLASSES) & (right >= _HASHED), (right >= CLASSES) & (left >= _HASHED)
             near = np.concatenate([right[a] * 2, left[b] * 2 + 1])
@@ -203,16 +226,15 @@ def _count_rare_neighbours(model):
                                               ["word", "near", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                places, _, others = held.find(tokens_of(text.as_py()))
-                found = ids[places]
-                if others:
-                    found[places < 0] = [hashed_id(word) for word in others]
-                chain.append(found)
-                size += len(found)
-                if size >= _SUMMED:
-                    yield flush()
-                    chain, size = [ids[:1]], 0
+            places, others = _placed(batch)
+            found = held.ids_of(places, others)
+            frequent = (places >= 0) & (places < WORD_UNITS)
+            found[frequent] = of[places[frequent]]
+            chain.append(found)
+            size += len(found)
+            if size >= _SUMMED:
+                yield flush()
+                chain, size = [], 0
         yield flush()
     return neighbours
 
@@ -222,10 +244,8 @@ def _vocabulary(model):
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, of = model.value
         for batch in batches:
-            words = batch.column(0).to_pylist()
-            places, units, others = held.find(words)
-            ids = places + CLASSES
-            ids[places < 0] = [hashed_id(word) for word in others]
+            places, others = held.find(batch.column(0))
+            ids, units = held.ids_of(places, others), held.units_of(places, others)
             rows = pa.RecordBatch.from_arrays(
                 [pa.array(ids), batch.column(0), batch.column(1), pa.array(of[units])],
                 ["id", "word", "n", "class"])
@@ -246,13 +266,12 @@ _VECTORS = "word long, codes array<short>, counts array<int>"
 
 
 def _held_neighbours(model):
-    """The classes of each word's neighbours, counted while reading the texts.
+    """The classes of each word's neighbours, counted while reading the tokens.
 
     Neighbours that tasks don't hold are left out.
     """
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, classes = model.value
-        ids = np.arange(len(held.counts)) + CLASSES
         chain, rare, size = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -271,17 +290,13 @@ def _held_neighbours(model):
             yield _vectors(*_summed(word[few], code[few], np.ones(int(few.sum()), np.int64)))
 
         for batch in batches:
-            for text in batch.column(0):
-                places, _, others = held.find(tokens_of(text.as_py()))
-                found = ids[places]
-                if others:
-                    found[places < 0] = [hashed_id(word) for word in others]
-                chain.append(places)
-                rare.append(found)
-                size += len(places)
-                if size >= _SUMMED:
-                    yield from flush()
-                    chain, rare, size = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
+            places, others = _placed(batch)
+            chain.append(places)
+            rare.append(held.ids_of(places, others))
+            size += len(places)
+            if size >= _SUMMED:
+                yield from flush()
+                chain, rare, size = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
         yield from flush()
     return vectors
 
@@ -429,30 +444,26 @@ def _scorer(model):
 
     A neighbour that is not held either has class -1.
     """
-    other = pa.struct([("at", pa.int32()), ("word", pa.binary()), ("ending", pa.int32()),
-                       ("before", pa.int32()), ("after", pa.int32())])
-    kind = pa.struct([("n_tokens", pa.int64()), ("n_held", pa.int64()), ("held_log", pa.float64()),
-                      ("class_log", pa.float64()), ("others", pa.list_(other))])
-
-    def score(texts: pa.Array) -> pa.Array:
+    def score(places: pa.Array, words: pa.Array) -> pa.Array:
         held, of, known, chances = model.value
-        out = []
-        for text in texts:
-            tokens = tokens_of(text.as_py())
-            places, units, others = held.find(tokens)
-            classes = np.concatenate([known[:1], np.where(places < 0, -1, known[places])])
-            left, right = classes[:-1], classes[1:]
-            both = (left >= 0) & (right >= 0)
-            at = np.flatnonzero(places < 0)
-            inside = places[places >= 0]
-            columns = (at, others, of[units[at]], classes[at], classes[at + 2])
-            out.append({
-                "n_tokens": len(tokens), "n_held": int((held.counts[inside] > 0).sum()),
-                "held_log": float(held.logs[inside].sum()),
-                "class_log": float(chances[left[both], right[both]].sum()),
-                "others": [dict(zip(("at", "word", "ending", "before", "after"), x)) for x in zip(
-                    *(c if c is others else c.tolist() for c in columns))]})
-        return pa.array(out, type=kind)
+        starts, sizes = places.offsets.to_numpy()[:-1], places.value_lengths().to_numpy()
+        starts = starts - starts[:1]
+        places, others = places.flatten().to_numpy().astype(np.int64), words.flatten()
+        missing = places < 0
+        # Every text ends with the end, so each begins after one.
+        classes = np.r_[known[:1], np.where(missing, -1, known[places]), 0]
+        left, right = classes[:-2], classes[1:-1]
+        inside = np.where((left >= 0) & (right >= 0), chances[left, right], 0.0)
+        at = np.flatnonzero(missing)
+        rest = pa.StructArray.from_arrays(
+            [pa.array(column.astype(np.int32)) if column is not others else others for column in (
+                at - np.repeat(starts, sizes)[at], others, of[_each(others, ending_unit)], left[at], classes[at + 2])],
+            ["at", "word", "ending", "before", "after"])
+        columns = [np.where(missing, 0, held.counts[places] > 0), np.where(missing, 0.0, held.logs[places]), inside]
+        sums = [np.add.reduceat(c, starts) if len(starts) else c for c in columns]
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes.astype(np.int64)), *map(pa.array, sums), _lists(words.value_lengths().to_numpy(), rest)],
+            ["n_tokens", "n_held", "held_log", "class_log", "others"])
     return F.arrow_udf(score, _SCORE_TYPE)
 
 
@@ -481,14 +492,18 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training"))
-    learned = texts.where("training").select("text")
-    words = materialise(learned.mapInArrow(_count_words, "word binary, n long")
+    words = materialise(texts.where("training").select("text").mapInArrow(_count_words, "word binary, n long")
                         .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
     tokens, distinct = total["tokens"] or 0, total["words"]
     top = words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(HELD_WORDS).toPandas()
     held = HeldWords([bytes(w) for w in top["word"]], top["n"].tolist())
     shared = spark.sparkContext.broadcast(held)
+    # Texts are split into words once more; all later steps read places.
+    placed = materialise(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training",
+                                      _placer(shared)("text").alias("t"))
+                         .select("row", "doc_id", "training", "t.*"), "placed-texts")
+    learned = placed.where("training").select("places", "others")
     units = np.zeros(UNITS * UNITS)
     found = (learned.mapInArrow(_count_pairs(shared), "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
@@ -498,9 +513,9 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
     known, rare, pairs, sizes = place_words(learned, words, held, units, of)
     model = spark.sparkContext.broadcast((held, of, known, class_log_chances(pairs, sizes)))
 
-    scored = materialise(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training",
-                                      _scorer(model)("text").alias("s"))
+    scored = materialise(placed.select("row", "doc_id", "training", _scorer(model)("places", "others").alias("s"))
                          .select("row", "doc_id", "training", "s.*"), "scores")
+    discard(placed)
     others = scored.select("row", F.explode("others").alias("o")).select("row", "o.*")
     count = F.coalesce("n", F.lit(0))
     own = F.coalesce("class", "ending").cast("int")

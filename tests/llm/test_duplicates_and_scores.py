@@ -127,17 +127,21 @@ def test_embedding_links(spark):
     assert embedding_join.link_vectors(frame.limit(0)).count() == 0
 
 
+def plain_tokens(text):
+    return [*(text or "").encode().lower().split(), class_ngrams.END]
+
+
 def test_class_scores(spark):
     chance = random.Random(2)
     kinds = [["the", "a", "one"], ["dog", "cat", "bird", "fish"], ["runs", "sleeps", "eats"]]
     made_up = [" ".join(chance.choice(k) for _ in range(6) for k in kinds) for _ in range(400)]
-    texts = made_up + [None, "", "Quite NEW words", "the The"]
+    texts = made_up + [None, "", "Quite NEW words", "the The", " \t\n", "\x0bdog\u00a0É  cat\r\n", "the dog runs " * 40_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = class_ngrams.score_texts(docs, F.col("doc_id") % 4 != 1).collect()
-    counts = Counter(w for i, t in enumerate(texts) if i % 4 != 1 for w in class_ngrams.tokens_of(t))
+    counts = Counter(w for i, t in enumerate(texts) if i % 4 != 1 for w in plain_tokens(t))
     total, distinct = sum(counts.values()), len(counts)
     for r in rows:
-        words = class_ngrams.tokens_of(texts[r.doc_id])
+        words = plain_tokens(texts[r.doc_id])
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
         assert abs(r.base_score - base) < 1e-6 and r.train_tokens == total
         assert r.n_tokens == len(words) and r.n_known == sum(counts[w] > 0 for w in words)
