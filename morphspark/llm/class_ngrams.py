@@ -263,6 +263,34 @@ def _vectors(word: np.ndarray, code: np.ndarray, n: np.ndarray) -> pa.RecordBatc
 
 
 _VECTORS = "word long, codes array<short>, counts array<int>"
+_JOINED_VECTORS = "word long, codes array<short>, counts array<long>"
+
+
+def _join_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each word, from rows in order of words. A code may come several times in it."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        word, sizes = batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy()
+        code, n = batch.column(1).flatten().to_numpy(), batch.column(2).flatten().to_numpy().astype(np.int64)
+        if last is not None:
+            word, sizes = np.r_[last[0][:1], word], np.r_[len(last[0]), sizes]
+            code, n = np.r_[last[1], code], np.r_[last[2], n]
+        first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+        starts = np.r_[0, np.cumsum(sizes)][first]
+        # The next batch may go on with the last word, so its counts are added up and wait.
+        end = starts[-1]
+        last = _summed(np.full(len(code) - end, word[-1]), code[end:], n[end:])
+        offsets = pa.array(starts.astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(word[first[:-1]]), pa.ListArray.from_arrays(offsets, pa.array(code[:end].astype(np.int16))),
+             pa.ListArray.from_arrays(offsets, pa.array(n[:end]))], ["word", "codes", "counts"])
+    if last is not None:
+        offsets = pa.array([0, len(last[0])], type=pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(last[0][:1]), pa.ListArray.from_arrays(offsets, pa.array(last[1].astype(np.int16))),
+             pa.ListArray.from_arrays(offsets, pa.array(last[2]))], ["word", "codes", "counts"])
 
 
 def _held_neighbours(model):
@@ -400,9 +428,9 @@ def place_words(learned: DataFrame, words: DataFrame, held: HeldWords, units: np
                    .union(joined.mapInArrow(_rare_classes, _VECTORS))
                    .union(placed.select("word", F.array((F.col("class") + _OWN).cast("short")), F.array(F.lit(1)))))
         place = new_work_dir(spark, "class-neighbours")
-        vectors.groupBy("word").agg(F.flatten(F.collect_list("codes")).alias("codes"),
-                                    F.flatten(F.collect_list("counts")).alias("counts")).write.parquet(place)
-        vectors = spark.read.schema(_VECTORS).parquet(place)
+        (vectors.repartition("word").sortWithinPartitions("word")
+         .mapInArrow(_join_vectors, _JOINED_VECTORS).write.parquet(place))
+        vectors = spark.read.schema(_JOINED_VECTORS).parquet(place)
         sums = (vectors.mapInArrow(_count_classes, "pair long, n double")
                 .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
         total = np.zeros(CLASSES * (CLASSES + 1))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,24 @@ def test_class_scores(spark):
     assert class_ngrams.score_texts(docs.limit(3), F.lit(False)).count() == 3
 
 
+@pytest.mark.parametrize("size", [1, 3, 7, 60])
+def test_rows_of_a_word_are_joined_across_batches(size):
+    chance = random.Random(1)
+    rows = sorted((chance.randrange(9), chance.randrange(4), chance.randrange(1, 5)) for _ in range(60))
+    expected = Counter()
+    for word, code, n in rows:
+        expected[word, code] += n
+    columns = [pa.array(words := [r[0] for r in rows]), *(pa.array([[r[k]] for r in rows], type=pa.list_(kind))
+                                                          for k, kind in ((1, pa.int16()), (2, pa.int32())))]
+    batch = pa.RecordBatch.from_arrays(columns, ["word", "codes", "counts"])
+    joined = [r for b in class_ngrams._join_vectors(batch.slice(i, size) for i in range(0, 60, size)) for r in b.to_pylist()]
+    found = Counter()
+    for r in joined:
+        for code, n in zip(r["codes"], r["counts"]):
+            found[r["word"], code] += n
+    assert found == expected and [r["word"] for r in joined] == sorted(set(words))
+
+
 def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
     # Made-up words of two kinds that take turns; all end alike, so only neighbours tell them apart.
     chance = random.Random(5)
