@@ -6,7 +6,7 @@ keys whose latest version has NULL text), so a re-delivered older version
 never comes back after its key was deleted. Only the versions that win are
 tokenized.
 
-Without a table format that supports MERGE, each merge writes a new version
+Without a table format that supports MERGE, a merge writes a new version
 of the state folder; the destination a reader sees is the newest complete
 version, and rerunning a merge with the same input yields the same state.
 """
@@ -27,10 +27,10 @@ def empty_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STATE_SCHEMA)
 
 
-def merge_latest(state: DataFrame, rows: DataFrame, lexicon: "Lexicon | CompiledLexicon",
+def changed_rows(state: DataFrame, rows: DataFrame, lexicon: "Lexicon | CompiledLexicon",
                  key: str = "post_id", version: str = "revision", text: str = "body",
                  mode: "str | Mode" = Mode.NORMAL) -> DataFrame:
-    """New state after merging ``rows`` (key, version, text) into ``state``.
+    """What merging ``rows`` (key, version, text) changes in ``state``: one row for each key with a newer version.
 
     Per key the highest version wins, stored or new; equal versions are the
     same version (repeats change nothing). A winning new version with NULL
@@ -53,8 +53,20 @@ def merge_latest(state: DataFrame, rows: DataFrame, lexicon: "Lexicon | Compiled
         "post_id", "revision", F.lit(True).alias("deleted"),
         F.lit(None).cast("array<struct<surface_form:string,part_of_speech:string,"
                          "base_form:string>>").alias("token"))
-    kept = state.join(winners.select("post_id"), "post_id", "left_anti")
-    return kept.unionByName(fresh).unionByName(tombstones)
+    return fresh.unionByName(tombstones)
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The row of each key's highest version."""
+    newest = F.max_by(F.struct("revision", "deleted", "token"), "revision")
+    return rows.groupBy("post_id").agg(newest.alias("row")).select("post_id", "row.*")
+
+
+def merge_latest(state: DataFrame, rows: DataFrame, lexicon: "Lexicon | CompiledLexicon",
+                 key: str = "post_id", version: str = "revision", text: str = "body",
+                 mode: "str | Mode" = Mode.NORMAL) -> DataFrame:
+    """New state after merging ``rows`` (key, version, text) into ``state``; see ``changed_rows``."""
+    return newest_rows(state.unionByName(changed_rows(state, rows, lexicon, key, version, text, mode)))
 
 
 def visible(state: DataFrame) -> DataFrame:

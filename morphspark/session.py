@@ -40,13 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). A session without one is a local one, as in tests,
-    and gets a fresh folder under the system temporary directory.
+    checkpoint directory). A local session without one, as in tests, gets a
+    fresh folder under the system temporary directory. A cluster without one is
+    refused, as its executors can't read each other's temporary folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="morphspark-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
