@@ -44,10 +44,12 @@ def read_feed(lines: DataFrame, declared: list[tuple[str, str]], text_col: str)
     ``lines`` has one column, ``value``. An empty line is damaged too. Field names
     are compared exactly.
     """
-    # In brackets, anything beside one object shows as another entry or as a fault.
+    # Spark's parsers stop where the first value ends. Anything after the line's object
+    # is a fault, or another entry, either in brackets or as a field of an object.
     entries = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))), "$",
                                 "array<map<string,variant>>")
-    whole = F.coalesce((F.size(entries) == 1) & F.col("value").rlike(r"^\s*\{.*\}\s*$"), F.lit(False))
+    closed = F.json_object_keys(F.concat(F.lit('{"line":'), "value", F.lit("}"))).isNotNull()
+    whole = F.coalesce((F.size(entries) == 1) & closed, F.lit(False))
     parsed = lines.select(F.col("value").alias("line"), F.when(whole, F.get(entries, F.lit(0))).alias("fields"))
     given = {name: F.try_element_at("fields", F.lit(name)) for name in [*dict(declared), text_col]}
     reason = F.when(F.col("fields").isNull(), "not one whole JSON object")

@@ -17,6 +17,9 @@ from morphspark.functions.text import code_point_chars, code_point_value
 from morphspark.operators import segments as seg
 from morphspark.operators.tokenize import Mode, explode_tokens, tokenize, tokenize_modes
 from morphspark.plans import analytics as A
+from morphspark.plans.labels import guess_labels
+from morphspark.plans.masking import mask_names
+from morphspark.session import written
 from morphspark.sources.lexicon import CompiledLexicon, read_lexicon
 
 POSTS = "ja_posts"
@@ -171,6 +174,19 @@ def sentence_lengths_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return A.segment_lengths(seg.split_segments(posts(spark, folder), "body", ["channel"]))
 
 
+# ---- posts to share, and missing channels ------------------------------------------
+
+def mask_person_names(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the posts, written to a table of its own, with people's names masked."""
+    rows = posts(spark, folder).select(*VERSION_KEY, "channel", "posted_at", "title", "body")
+    return written(mask_names(rows, ["title", "body"], lexicon(spark, folder)), "masked-posts")
+
+
+def guess_missing_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest channel of each post version that lacks one."""
+    return guess_labels(posts(spark, folder), "body", "channel", VERSION_KEY, lexicon(spark, folder))
+
+
 # ---- checks across modes -------------------------------------------------------
 
 def mode_differences(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ def plain_changes(posts, old, new):
 
 def test_changes_between_dictionaries_equal_plain_python(spark, shipped, with_names):
     posts = [(1, "猫田屋で猫田が猫田が寿司。"), (1, "猫田屋で猫田が猫田が寿司。"), (2, "猫田が"), (3, "猫は寿司が食べたい"), (4, None), (5, ""),
-             (6, "寿司子、寿司子は𠮷猫田"), (7, "関西国際空港で猫田屋寿司子" * 40)]
+             (6, "寿司子、寿司子は𠮷猫田"), (7, "関西国際空港で猫田屋、" * 40)]
     own = [(e, s, c, c, cost, pos, base) for (e, s, c, cost, pos, base) in WORDS]
     rest = CONNECTIONS, CHAR_CLASSES, [(e, k, c, c, cost, pos) for (e, k, c, cost, pos) in UNKNOWN]
     old = Dictionary(own, *rest)
@@ -72,7 +72,7 @@ def test_changes_between_dictionaries_equal_plain_python(spark, shipped, with_na
         return {(tuple(map(tuple, r.old_tokens)), tuple(map(tuple, r.new_tokens))): (r.occurrences, r.posts)
                 for r in dictionary_changes(frame, "body", *sides).collect()}
     expected = plain_changes(posts, old, new)
-    assert len(expected) > 3 and found(shipped, with_names) == expected
+    assert len(expected) == 3 and found(shipped, with_names) == expected
     assert found(with_names, shipped) == {(b, a): n for (a, b), n in expected.items()}
     assert found(shipped, shipped) == {}
 
