@@ -14,7 +14,7 @@ from morphspark.sources.lexicon import CompiledLexicon, Lexicon
 _PIECES = "array<struct<old_start: int, old_size: int, new_start: int, new_size: int>>"
 
 
-def common_pieces(old: pa.ListArray, new: pa.ListArray) -> pa.ListArray:
+def common_pieces(old: pa.Array, new: pa.Array) -> pa.Array:
     """Cut texts wherever both tokenizations have a token end.
 
     Each argument lists the token lengths of each text. A piece gives its first
