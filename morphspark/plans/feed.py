@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from morphspark.plans.job import TokenizeJob, check_options, run_tokenize_job
 from morphspark.sources.lexicon import CompiledLexicon, Lexicon
-from morphspark.sources.tables import Table, write_table
+from morphspark.sources.tables import Table, read, write_table
 
 #: JSON types that a value of each Spark type may have. Binary values come as base64.
 _JSON_TYPES = {"bigint": "BIGINT", "double": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "string": "STRING",
@@ -74,7 +74,7 @@ def run_feed_job(spark: SparkSession, job: TokenizeJob, lexicon: "Lexicon | Comp
     options = check_options(job)
     feed = read_feed(spark.read.text(job.source.path), options.declared, job.text_column)
     write_table(spark, feed.where("reason is not null").select("line", "reason"), quarantine, staging_root)
-    damaged = spark.read.format(quarantine.fmt).load(quarantine.path).count()
+    damaged = read(spark, quarantine).count()
     result = run_tokenize_job(spark, job, lexicon, staging_root,
                               source_df=feed.where("reason is null").select("post.*"))
     return FeedResult(result.rows_written, result.null_text_rows, damaged)
