@@ -118,3 +118,25 @@ def test_unknown_mode_rejected():
     with pytest.raises(ValueError):
         Mode.parse("FAST")
     assert Mode.parse("search") is Mode.SEARCH
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_solved_where_they_are(spark, lexicon):
+    df = spark.createDataFrame([(1, "猫である。")], "id bigint, text string")
+    plan = plan_of(tokenize(df, "text", lexicon))
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_batches_larger_than_a_part(spark, lexicon, dictionary, monkeypatch):
+    import pyarrow as pa
+
+    from morphspark.operators import batches
+    monkeypatch.setattr(batches, "PART_BYTES", 40)
+    texts = pa.array(["", *random_texts(11, 60), None, "猫"])[1:]
+    words = batches.WordArrays(**lexicon.word_arrays.value)
+    solved = batches.solve_batch(texts, words, lexicon.matrix.value, {"tokens": ("tokens", "EXTENDED")})
+    for text, row in zip(texts.to_pylist(), solved.to_pylist()):
+        assert [tuple(t.values()) for t in row["tokens"]] == exhaustive_tokenize(text or "", dictionary, "EXTENDED")
