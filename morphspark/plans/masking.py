@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morphspark.operators.tokenize import Mode, distinct_texts, text_key, tokens_column, tokens_per_text
-from morphspark.session import written
+from morphspark.operators.tokenize import Mode, solved
 from morphspark.sources.lexicon import CompiledLexicon, Lexicon
 
 PERSON_NAME_POS = "名詞,固有名詞,人名,"   # how the part of speech of people's names begins
@@ -24,23 +23,15 @@ def mask_names(df: DataFrame, text_cols: list[str], lexicon: "Lexicon | Compiled
 
     A name is a NORMAL-mode token that the dictionary labels so; the same
     characters inside a longer word stay. Everything else is kept as written, and
-    a NULL text stays NULL. Each distinct text is solved once, whichever column it
-    stands in, and only texts with names are joined back.
+    a NULL text stays NULL. Rows are masked where they are, without a join.
     """
-    texts = df.select(F.explode(F.array(*text_cols)).alias("text"))
-    solved = tokens_per_text(distinct_texts(texts, F.col("text")), lexicon)
-    tokens = F.col(tokens_column(Mode.NORMAL))
-    shared = F.transform(tokens, lambda t: F.when(_is_name(t), MASK).otherwise(t["surface_form"]))
-    masked = written(solved.select("th", F.array_join(shared, "").alias("masked"),
-                                   F.size(F.filter(tokens, _is_name)).alias("n")).where("n > 0"), "masked-texts")
-    # NULL texts match nothing; a key of their own spreads them over all tasks.
-    no_text = F.unhex(F.hex(F.xxhash64(*df.columns)))
-    out, count = df, F.lit(0)
-    for i, name in enumerate(text_cols):
-        side = masked.select(F.col("th").alias(f"__th{i}"), F.col("masked").alias(f"__masked{i}"),
-                             F.col("n").alias(f"__n{i}"))
-        out = out.join(side, F.coalesce(text_key(F.col(name)), no_text) == F.col(f"__th{i}"), "left")
-        count = count + F.coalesce(f"__n{i}", F.lit(0))
-    places = {name: i for i, name in enumerate(text_cols)}
-    return out.select(*[F.coalesce(f"__masked{places[c]}", c).alias(c) if c in places else c for c in df.columns],
-                      count.cast("bigint").alias(count_col))
+    tokens = {c: F.col(f"__solved{i}.tokens") for i, c in enumerate(text_cols)}
+    rows = df.hint("repartition").select("*", *[
+        solved(F.col(c), lexicon, {"tokens": ("tokens", Mode.NORMAL)}).alias(f"__solved{i}")
+        for i, c in enumerate(text_cols)])
+
+    def masked(name: str) -> Column:
+        shared = F.transform(tokens[name], lambda t: F.when(_is_name(t), MASK).otherwise(t["surface_form"]))
+        return F.when(F.exists(tokens[name], _is_name), F.array_join(shared, "")).otherwise(F.col(name)).alias(name)
+    count = sum((F.size(F.filter(t, _is_name)) for t in tokens.values()), F.lit(0))
+    return rows.select(*[masked(c) if c in tokens else c for c in df.columns], count.cast("bigint").alias(count_col))
