@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morphspark.operators.tokenize import Mode, distinct_texts, text_key, tokens_column, tokens_per_text
-from morphspark.session import written
+from morphspark.operators.tokenize import Mode, solved
 from morphspark.sources.lexicon import CompiledLexicon, Lexicon
 
 _PIECES = "array<struct<old_start: int, old_size: int, new_start: int, new_size: int>>"
@@ -45,25 +44,21 @@ def dictionary_changes(df: DataFrame, text_col: str, old: "Lexicon | CompiledLex
     two dictionaries cut or label differently in NORMAL mode.
 
     A stretch is as short as token ends that both share allow. ``occurrences``
-    counts it over all rows, ``posts`` over distinct ids. Distinct texts are
-    solved once with each dictionary; those with equal tokens go no further.
+    counts it over all rows, ``posts`` over distinct ids. Both dictionaries solve a
+    text in the same task, and only stretches that differ are shuffled.
     """
-    texts = written(distinct_texts(df, F.col(text_col)), "distinct-texts")
-    tokens = tokens_column(Mode.NORMAL)
-    before = tokens_per_text(texts, old).select("th", F.col(tokens).alias("old"))
-    after = tokens_per_text(texts, new).select("th", F.col(tokens).alias("new"))
-    differing = written(before.join(after, "th").where("old <> new"), "differing-texts")
+    tokens = {"tokens": ("tokens", Mode.NORMAL)}
+    rows = (df.where(F.col(text_col).isNotNull())
+            .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).hint("repartition"))
+    differing = rows.select("id", solved(F.col("text"), old, tokens).alias("o"),
+                            solved(F.col("text"), new, tokens).alias("n")).select(
+        "id", F.col("o.tokens").alias("old"), F.col("n.tokens").alias("new")).where("old <> new")
     pieces = F.arrow_udf(common_pieces, _PIECES)(_lengths(F.col("old")), _lengths(F.col("new")))
     both = F.transform("pieces", lambda p: F.struct(
         F.slice("old", p["old_start"] + 1, p["old_size"]).alias("old_tokens"),
         F.slice("new", p["new_start"] + 1, p["new_size"]).alias("new_tokens")))
-    changed = (differing.withColumn("pieces", pieces)
-               .select("th", F.explode(F.filter(both, lambda p: p["old_tokens"] != p["new_tokens"])).alias("p"))
-               .groupBy("th", "p.old_tokens", "p.new_tokens").agg(F.count(F.lit(1)).alias("times")))
-    rows = (df.where(F.col(text_col).isNotNull())
-            .groupBy(text_key(F.col(text_col).cast("string")).alias("th"), F.col(id_col).alias("id"))
-            .agg(F.count(F.lit(1)).alias("rows")))
-    return (changed.join(rows, "th").groupBy("old_tokens", "new_tokens", "id")
-            .agg(F.sum(F.col("times") * F.col("rows")).alias("n"))
+    return (differing.withColumn("pieces", pieces)
+            .select("id", F.explode(F.filter(both, lambda p: p["old_tokens"] != p["new_tokens"])).alias("p"))
+            .groupBy("p.old_tokens", "p.new_tokens", "id").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("old_tokens", "new_tokens")
             .agg(F.sum("n").cast("bigint").alias("occurrences"), F.count("id").alias("posts")))

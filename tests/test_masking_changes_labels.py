@@ -95,3 +95,9 @@ def test_labels_follow_naive_bayes(spark, shipped):
         assert r.channel == expected[r.post_id][0] and r.probability == pytest.approx(expected[r.post_id][1])
     untrained = guess_labels(frame.where("channel is null"), "body", "channel", ["post_id"], shipped)
     assert untrained.columns == ["post_id", "channel", "probability"] and untrained.count() == 0
+
+
+def test_masks_and_changes_join_nothing(spark, shipped, with_names):
+    posts = spark.createDataFrame([(1, "猫", "猫田")], "post_id int, title string, body string")
+    for found in (mask_names(posts, ["title", "body"], with_names), dictionary_changes(posts, "body", shipped, with_names)):
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
