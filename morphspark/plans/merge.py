@@ -34,14 +34,15 @@ def changed_rows(state: DataFrame, rows: DataFrame, lexicon: "Lexicon | Compiled
 
     Per key the highest version wins, stored or new; equal versions are the
     same version (repeats change nothing). A winning new version with NULL
-    text becomes a tombstone."""
+    text becomes a tombstone. ``state`` may hold older rows of a key as well."""
     incoming = (rows.select(F.col(key).alias("post_id"), F.col(version).alias("revision"),
                             F.col(text).alias("body"))
                 .dropDuplicates(["post_id", "revision"]))
     newest = Window.partitionBy("post_id").orderBy(F.col("revision").desc())
     best_new = (incoming.withColumn("__rank", F.row_number().over(newest))
                 .where(F.col("__rank") == 1).drop("__rank"))
-    stored = state.select("post_id", F.col("revision").alias("stored_revision"))
+    # Stored rows needn't be combined for this, and their tokens stay unread.
+    stored = state.groupBy("post_id").agg(F.max("revision").alias("stored_revision"))
     winners = (best_new.join(stored, "post_id", "left")
                .where(F.col("stored_revision").isNull()
                       | (F.col("revision") > F.col("stored_revision")))

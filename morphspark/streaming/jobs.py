@@ -106,7 +106,7 @@ def upsert_stream(stream: DataFrame, lexicon: "Lexicon | CompiledLexicon", state
     newest revision winning (see ``morphspark.plans.merge``)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = newest_rows(_read_state(spark, state_root, STATE_SCHEMA, batch_id))
+        state = _read_state(spark, state_root, STATE_SCHEMA, batch_id)
         _store_changes(changed_rows(state, batch, lexicon), state_root, batch_id, STATE_SCHEMA, newest_rows)
     return _start(stream, handle, checkpoint, available_now, "upsert_stream")
 

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from fixture_lexicon import fixture_lexicon
-from morphspark.plans.merge import visible
+from morphspark.plans.merge import STATE_SCHEMA, changed_rows, visible
 from morphspark.streaming import jobs
 
 SCHEMA = "post_id long, revision long, posted_at timestamp, body string"
@@ -36,3 +36,14 @@ def test_state_after_several_batches(spark, tmp_path, monkeypatch, fold_every):
     assert {(r.hour.hour, r.lemma): r.occurrences for r in jobs.current_counts(spark, counts).collect()} == expected
     full = [p.name for p in (tmp_path / "posts").iterdir() if p.name.startswith("full")]
     assert sorted(full) == (["full-1", "full-3"] if fold_every == 2 else [])
+
+
+def test_merging_leaves_stored_tokens_unread(spark, tmp_path):
+    state, path = [(1, 1, False, []), (1, 3, False, []), (2, 1, True, None)], str(tmp_path / "state")
+    spark.createDataFrame(state, STATE_SCHEMA).write.parquet(path)
+    rows = spark.createDataFrame([(1, 2, "猫"), (2, 2, "猫")], "post_id long, revision long, body string")
+    changes = changed_rows(spark.read.parquet(path), rows, fixture_lexicon(spark))
+    assert [(r.post_id, r.revision) for r in changes.collect()] == [(2, 2)]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet [post_id" in plan
+    assert not [line for line in plan.splitlines() if "FileScan parquet" in line and "token" in line.split("ReadSchema")[1]]
