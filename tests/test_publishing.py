@@ -33,3 +33,26 @@ def test_failed_swap_keeps_both_results(spark, tmp_path, monkeypatch, kind):
         for row in spark.catalog.listTables():
             if row.name.startswith("publish_test"):
                 spark.sql(f"DROP TABLE {row.name}")
+
+
+def test_staged_files_are_moved_not_copied(spark, tmp_path, monkeypatch):
+    place, staging = Table(path=str(tmp_path / "new" / "out")), str(tmp_path / "staging")
+    moved, rename = [], tables._rename
+    monkeypatch.setattr(tables, "_rename", lambda s, kind, old, new: (moved.append(old), rename(s, kind, old, new)))
+    write_table(spark, spark.range(3), place, staging)
+    write_table(spark, spark.range(4), place, staging, write="WRITE_APPEND")
+    assert sorted(r.id for r in read(spark, place).collect()) == [0, 0, 1, 1, 2, 2, 3]
+    assert moved and all(old.startswith(staging) for old in moved)
+
+    calls = []
+
+    def broken(session, kind, old, new):
+        calls.append(new)
+        if len(calls) == 2:
+            raise OSError("made up for the test")
+        rename(session, kind, old, new)
+
+    monkeypatch.setattr(tables, "_rename", broken)
+    with pytest.raises(OSError):
+        write_table(spark, spark.range(9).repartition(3), place, staging, write="WRITE_APPEND")
+    assert read(spark, place).count() == 7
