@@ -106,6 +106,29 @@ def test_repeated_bytes(spark, monkeypatch, parts):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_regions_around_a_common_line_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PART_REGIONS", 20)
+    compared, searcher = spark.sparkContext.accumulator(0), repeated_passages._searcher
+
+    def counting(length):
+        search = searcher(length)
+
+        def counted(group):
+            compared.add(len(group))
+            return search(group)
+        return counted
+    monkeypatch.setattr(repeated_passages, "_searcher", counting)
+    chance = random.Random(3)
+    text = lambda n: "".join(chance.choice("abcdefgh ") for _ in range(n))   # made up for the test
+    line = text(40)
+    texts = [text(150) + line + text(150) for _ in range(400)]
+    texts.append(texts[0][50:] + text(9))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id: r.repeats.n_removed for r in repeated_passages.remove_repeats(docs, 100).collect()}
+    assert removed == dict.fromkeys(range(401), 0) | {0: 290, 400: 290}
+    assert compared.value < 100
+
+
 def test_embedding_links(spark):
     chance = np.random.default_rng(4)
     vectors = chance.normal(size=(300, 12))
