@@ -7,6 +7,7 @@ the reason, and the job runs over the rest.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from morphspark.plans.job import TokenizeJob, check_options, run_tokenize_job
 from morphspark.sources.lexicon import CompiledLexicon, Lexicon
-from morphspark.sources.tables import Table, read, write_table
+from morphspark.sources.tables import Table, read, remove_path, write_table
 
 #: JSON types that a value of each Spark type may have. Binary values come as base64.
 _JSON_TYPES = {"bigint": "BIGINT", "double": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "string": "STRING",
@@ -72,9 +73,17 @@ def run_feed_job(spark: SparkSession, job: TokenizeJob, lexicon: "Lexicon | Comp
     it stays as it was.
     """
     options = check_options(job)
-    feed = read_feed(spark.read.text(job.source.path), options.declared, job.text_column)
-    write_table(spark, feed.where("reason is not null").select("line", "reason"), quarantine, staging_root)
-    damaged = read(spark, quarantine).count()
-    result = run_tokenize_job(spark, job, lexicon, staging_root,
-                              source_df=feed.where("reason is null").select("post.*"))
+    parsed = read_feed(spark.read.text(job.source.path), options.declared, job.text_column).withColumn(
+        "line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    # Stored for the time of the run, so that each line is parsed once.
+    path = f"{staging_root.rstrip('/')}/feed-{uuid.uuid4().hex}"
+    try:
+        parsed.write.parquet(path)
+        feed = spark.read.schema(parsed.schema).parquet(path)
+        write_table(spark, feed.where("reason is not null").select("line", "reason"), quarantine, staging_root)
+        damaged = read(spark, quarantine).count()
+        result = run_tokenize_job(spark, job, lexicon, staging_root,
+                                  source_df=feed.where("reason is null").select("post.*"))
+    finally:
+        remove_path(spark, path)
     return FeedResult(result.rows_written, result.null_text_rows, damaged)

@@ -4,8 +4,10 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixture_lexicon import fixture_lexicon
+from morphspark.plans import feed
 from morphspark.plans.feed import read_feed, run_feed_job
 from morphspark.plans.job import JobOptionError, TokenizeJob
 from morphspark.sources.tables import Table, read
@@ -45,3 +47,18 @@ def test_damaged_lines_are_set_aside_and_counted(spark, tmp_path):
     with pytest.raises(JobOptionError):
         run_feed_job(spark, wrong, fixture_lexicon(spark), aside, f"{tmp_path}/staging")
     assert read(spark, dest).count() == 5
+
+
+def test_each_line_is_parsed_once(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(line):
+        parsed.add(1)
+        return line
+    monkeypatch.setattr(feed, "read_feed", lambda lines, *options: read_feed(
+        lines.select(F.udf(count, "string").asNondeterministic()("value").alias("value")), *options))
+    spark.createDataFrame([('{"post_id":1,"body":"猫"}',), ('{"post_id":',)], "value string").write.text(f"{tmp_path}/feed")
+    job = TokenizeJob(source=Table(path=f"{tmp_path}/feed"), destination=Table(path=f"{tmp_path}/tokens"),
+                      text_column="body", columns="post_id:integer")
+    run_feed_job(spark, job, fixture_lexicon(spark), Table(path=f"{tmp_path}/damaged"), f"{tmp_path}/staging")
+    assert parsed.value == 2
