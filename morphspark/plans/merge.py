@@ -13,10 +13,11 @@ version, and rerunning a merge with the same input yields the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morphspark.operators.tokenize import Mode, tokenize
+from morphspark.session import written
 from morphspark.sources.lexicon import CompiledLexicon, Lexicon
 
 STATE_SCHEMA = ("post_id bigint, revision bigint, deleted boolean, "
@@ -35,26 +36,17 @@ def changed_rows(state: DataFrame, rows: DataFrame, lexicon: "Lexicon | Compiled
     Per key the highest version wins, stored or new; equal versions are the
     same version (repeats change nothing). A winning new version with NULL
     text becomes a tombstone. ``state`` may hold older rows of a key as well."""
-    incoming = (rows.select(F.col(key).alias("post_id"), F.col(version).alias("revision"),
-                            F.col(text).alias("body"))
-                .dropDuplicates(["post_id", "revision"]))
-    newest = Window.partitionBy("post_id").orderBy(F.col("revision").desc())
-    best_new = (incoming.withColumn("__rank", F.row_number().over(newest))
-                .where(F.col("__rank") == 1).drop("__rank"))
-    # Stored rows needn't be combined for this, and their tokens stay unread.
-    stored = state.groupBy("post_id").agg(F.max("revision").alias("stored_revision"))
-    winners = (best_new.join(stored, "post_id", "left")
-               .where(F.col("stored_revision").isNull()
-                      | (F.col("revision") > F.col("stored_revision")))
-               .drop("stored_revision"))
-    tokenized = tokenize(winners.where(F.col("body").isNotNull()), "body", lexicon, mode,
-                         "token", ["post_id", "revision"])
-    fresh = tokenized.select("post_id", "revision", F.lit(False).alias("deleted"), "token")
-    tombstones = winners.where(F.col("body").isNull()).select(
-        "post_id", "revision", F.lit(True).alias("deleted"),
-        F.lit(None).cast("array<struct<surface_form:string,part_of_speech:string,"
-                         "base_form:string>>").alias("token"))
-    return fresh.unionByName(tombstones)
+    # Versions are compared in one aggregate. Stored rows win ties, and their tokens stay unread.
+    incoming = rows.select(F.col(key).alias("post_id"), F.struct(
+        F.col(version).cast("bigint").alias("revision"), F.lit(False).alias("stored"), F.col(text).alias("body")).alias("row"))
+    stored = state.select("post_id", F.struct(
+        "revision", F.lit(True).alias("stored"), F.lit(None).cast(rows.schema[text].dataType).alias("body")).alias("row"))
+    winners = (incoming.unionByName(stored).groupBy("post_id").agg(F.max("row").alias("row"))
+               .where(~F.col("row.stored")).select(
+                   "post_id", "row.revision", F.col("row.body").isNull().alias("deleted"),
+                   F.coalesce(F.col("row.body").cast("string"), F.lit("")).alias("body")))
+    tokenized = tokenize(winners, "body", lexicon, mode, "token", ["post_id", "revision", "deleted"])
+    return tokenized.withColumn("token", F.when(~F.col("deleted"), F.col("token")))
 
 
 def newest_rows(rows: DataFrame) -> DataFrame:
@@ -66,8 +58,19 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 def merge_latest(state: DataFrame, rows: DataFrame, lexicon: "Lexicon | CompiledLexicon",
                  key: str = "post_id", version: str = "revision", text: str = "body",
                  mode: "str | Mode" = Mode.NORMAL) -> DataFrame:
-    """New state after merging ``rows`` (key, version, text) into ``state``; see ``changed_rows``."""
-    return newest_rows(state.unionByName(changed_rows(state, rows, lexicon, key, version, text, mode)))
+    """New state after merging ``rows`` (key, version, text) into ``state``; see ``changed_rows``.
+
+    Only keys and versions are compared to find the stored rows that make way, so
+    tokens of the others needn't be grouped again."""
+    versions = state.select("post_id", "revision", F.col("revision").alias("stored")).unionByName(
+        rows.select(F.col(key).alias("post_id"), F.col(version).alias("revision")), allowMissingColumns=True)
+    outdated = (versions.groupBy("post_id").agg(F.max("revision").alias("newest"), F.min("stored").alias("stored"))
+                .where(F.col("stored") < F.col("newest")).select(F.col("post_id").alias("outdated"), "newest"))
+    kept = state.join(outdated, F.col("post_id").eqNullSafe(F.col("outdated"))
+                      & (F.col("revision") < F.col("newest")), "left_anti")
+    # Written on their own, so that all tasks tokenize, however many stored rows there are.
+    changes = written(changed_rows(state, rows, lexicon, key, version, text, mode), "merge-changes")
+    return kept.unionByName(changes)
 
 
 def visible(state: DataFrame) -> DataFrame:

@@ -39,3 +39,14 @@ def test_newest_revision_wins_and_null_deletes(spark, tmp_path):
     # Applying the same merge twice changes nothing.
     again = merge_latest(state3, second, lex)
     assert table(again) == table(state3)
+
+
+def test_stored_tokens_are_not_grouped_again(spark, tmp_path):
+    lex = fixture_lexicon(spark).compile()
+    # Made-up posts.
+    state = saved(spark, merge_latest(empty_state(spark), rows(spark, [(1, 1, "猫"), (2, 1, None)]), lex), tmp_path, "s")
+    merged = merge_latest(state, rows(spark, [(1, 2, None), (2, 2, "寿司"), (None, 1, "猫")]), lex)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "token" in line]
+    assert sorted((r.post_id or 0, r.revision, r.deleted, r.token and len(r.token)) for r in merged.collect()) == [
+        (0, 1, False, 1), (1, 2, True, None), (2, 2, False, 1)]
